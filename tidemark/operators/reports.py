@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import with_position
 
-_TOTAL = F.sum("sales_amount").alias("total_sales")
+def _total() -> F.Column:
+    return F.sum("sales_amount").alias("total_sales")
 
 
 def sales_by_category(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("category").agg(_TOTAL)
+    return fact.groupBy("category").agg(_total())
 
 
 def monthly_trend(fact: DataFrame) -> DataFrame:
     """Sales per order year and month; months without sales are absent."""
-    return fact.groupBy("order_year", "order_month").agg(_TOTAL)
+    return fact.groupBy("order_year", "order_month").agg(_total())
 
 
 def top_products(fact: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def top_products(fact: DataFrame) -> DataFrame:
     Products sharing a name merge. There is no limit, so the ranking is a
     distributed global position rather than a window over one partition.
     """
-    totals = fact.groupBy("product_name").agg(_TOTAL)
+    totals = fact.groupBy("product_name").agg(_total())
     return with_position(
         totals, [F.col("total_sales").desc(), F.col("product_name").asc()], name="rank"
     )
@@ -45,7 +46,7 @@ def top_customers(fact: DataFrame, limit: int = 100) -> DataFrame:
     """
     order = [F.col("total_sales").desc(), F.col("customer_id").asc()]
     totals = fact.groupBy("customer_id", "customer_name").agg(
-        _TOTAL,
+        _total(),
         F.countDistinct("order_id").alias("orders"),
     )
     top = totals.orderBy(*order).limit(limit)
@@ -65,14 +66,14 @@ def sales_by_status(fact: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("items"),
             F.countDistinct("order_id").alias("orders"),
-            _TOTAL,
+            _total(),
         )
     )
 
 
 def sales_by_store_region(fact: DataFrame) -> DataFrame:
     return fact.groupBy("store_region").agg(
-        F.countDistinct("store_id").alias("stores"), _TOTAL
+        F.countDistinct("store_id").alias("stores"), _total()
     )
 
 
@@ -81,7 +82,7 @@ def daily_sales(fact: DataFrame, dates: DataFrame) -> DataFrame:
     per_day = fact.groupBy("order_date").agg(
         F.countDistinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("items"),
-        _TOTAL,
+        _total(),
     )
     cal = dates.select(F.col("date").alias("order_date"), "year", "month", "day")
     return per_day.join(cal, "order_date").select(
@@ -91,7 +92,7 @@ def daily_sales(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 def category_month_sales(fact: DataFrame) -> DataFrame:
     return fact.groupBy("category", "order_year", "order_month").agg(
-        F.count(F.lit(1)).alias("items"), _TOTAL
+        F.count(F.lit(1)).alias("items"), _total()
     )
 
 

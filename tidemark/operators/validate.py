@@ -118,14 +118,17 @@ def check(
     spec: DatasetSpec,
     parents: Mapping[str, DataFrame] | None = None,
     rules: tuple[Rule, ...] | None = None,
+    order_by: tuple[str, ...] = ARRIVAL_COLUMNS,
 ) -> DataFrame:
     """Judge every row of ``df`` by ``spec``'s rules; adds helpers and ``error_reason``.
 
     ``parents`` maps a parent dataset name to its raw rows. ``rules`` defaults
-    to all of the spec's rules; pass a subset to stop earlier.
+    to all of the spec's rules; pass a subset to stop earlier. ``order_by``
+    names the columns giving arrival order (inputs not read from files supply
+    their own).
     """
     rules = spec.rules if rules is None else rules
-    out = with_parsed(with_arrival(df), spec)
+    out = with_parsed(with_arrival(df, order_by), spec)
     for rule in rules:
         if rule.kind == UNIQUE:
             out = mark_duplicates(out, rule.column)

@@ -182,3 +182,63 @@ def outcome_sql(dataset: str) -> str:
         f"WITH {CHECKED[dataset]}\n"
         f"SELECT source_file, line_no, error_reason FROM checked_{dataset}"
     )
+
+
+# Each rule's failure predicate on its own, over the columns of checked_<dataset>.
+def _ref(column: str, table: str, key: str) -> str:
+    return f"(NOT {_blank(column)} AND {column} NOT IN {_keys(key, table)})"
+
+
+RULE_PREDICATES = {
+    "customers": [
+        ("customer_id is null or blank", _blank("customer_id")),
+        ("customer_name is null or blank", _blank("customer_name")),
+        ("signup_date is null or blank", _blank("signup_date")),
+        ("signup_date format invalid, expected yyyy-MM-dd",
+         f"(NOT {_blank('signup_date')} AND parsed_signup_date IS NULL)"),
+        ("duplicate customer_id", "coalesce(dup_rank > 1, false)"),
+    ],
+    "products": [
+        ("product_id is null", _blank("product_id")),
+        ("product_name is null", _blank("product_name")),
+        ("price is null", _blank("price")),
+        ("invalid price data type", f"(NOT {_blank('price')} AND parsed_price IS NULL)"),
+        ("price must be > 0", "coalesce(parsed_price <= 0, false)"),
+        ("duplicate product_id", "coalesce(dup_rank > 1, false)"),
+    ],
+    "stores": [
+        ("store_id is null or blank", _blank("store_id")),
+        ("store_name is null or blank", _blank("store_name")),
+        ("region is null or blank", _blank("region")),
+        ("duplicate store_id", "coalesce(dup_rank > 1, false)"),
+    ],
+    "orders": [
+        ("order_id is null or blank", _blank("order_id")),
+        ("customer_id is null or blank", _blank("customer_id")),
+        ("store_id is null or blank", _blank("store_id")),
+        ("order_date is null or blank", _blank("order_date")),
+        ("order_date format invalid, expected yyyy-MM-dd",
+         f"(NOT {_blank('order_date')} AND parsed_order_date IS NULL)"),
+        ("duplicate order_id", "coalesce(dup_rank > 1, false)"),
+        ("invalid customer_id foreign key", _ref("customer_id", "raw_customers", "customer_id")),
+        ("invalid store_id foreign key", _ref("store_id", "raw_stores", "store_id")),
+    ],
+    "order_items": [
+        ("order_item_id is null or blank", _blank("order_item_id")),
+        ("order_id is null or blank", _blank("order_id")),
+        ("product_id is null or blank", _blank("product_id")),
+        ("quantity is null or blank", _blank("quantity")),
+        ("unit_price is null or blank", _blank("unit_price")),
+        ("invalid quantity data type", f"(NOT {_blank('quantity')} AND parsed_quantity IS NULL)"),
+        ("quantity must be greater than 0", "coalesce(parsed_quantity <= 0, false)"),
+        ("invalid unit_price data type", f"(NOT {_blank('unit_price')} AND parsed_unit_price IS NULL)"),
+        ("unit_price must be greater than 0", "coalesce(parsed_unit_price <= 0, false)"),
+        ("duplicate order_item_id", "coalesce(dup_rank > 1, false)"),
+        ("invalid order_id foreign key", _ref("order_id", "raw_orders", "order_id")),
+        ("invalid product_id foreign key", _ref("product_id", "raw_products", "product_id")),
+    ],
+}
+
+
+def rule_predicates(dataset: str) -> list[tuple[str, str]]:
+    return RULE_PREDICATES[dataset]
