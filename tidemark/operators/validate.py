@@ -41,7 +41,10 @@ from tidemark.operators.specs import ARRIVAL_COLUMNS, DatasetSpec
 
 REASON = "error_reason"
 ARRIVAL = f"{HELPER_PREFIX}arrival"
+COPY = f"{HELPER_PREFIX}copy"
 _FIRST = f"{HELPER_PREFIX}first"
+_FIRST_COPY = f"{HELPER_PREFIX}first_copy"
+_COPIES = f"{HELPER_PREFIX}copies"
 _FIRST_KEY = f"{HELPER_PREFIX}first_key"
 _PARENT_KEY = f"{HELPER_PREFIX}parent_key"
 _PARENT_HIT = f"{HELPER_PREFIX}parent_hit"
@@ -50,36 +53,62 @@ PARSERS = {DATE: parse_date, INT: parse_int, DOUBLE: parse_double}
 
 
 def with_arrival(df: DataFrame, order_by: tuple[str, ...] = ARRIVAL_COLUMNS) -> DataFrame:
-    """Add the arrival struct that orders rows for the first-occurrence rules.
+    """Add the arrival struct that orders rows, and a copy id for exact copies.
 
     ``order_by`` names the columns that give arrival order (by default load
-    date, source file and line). A per-row id is appended only to separate
-    exact copies, which share all of those columns.
+    date, source file and line). Rows equal in all of them are exact copies;
+    the copy id, generated at the scan, only decides which copy counts first.
     """
-    fields = [F.col(c) for c in order_by]
-    fields.append(F.monotonically_increasing_id().alias("copy"))
-    return df.withColumn(ARRIVAL, F.struct(*fields))
+    return df.withColumn(ARRIVAL, F.struct(*[F.col(c) for c in order_by])).withColumn(
+        COPY, F.monotonically_increasing_id()
+    )
 
 
 def first_arrivals(df: DataFrame, key: str) -> DataFrame:
-    """First arrival per exact non-blank key: columns ``key`` and ``first`` (a struct).
+    """Per exact non-blank key: ``first`` (earliest arrival struct), ``first_copy`` and
+    ``copies`` (TRUE when several rows share that earliest arrival).
 
-    The ``min`` is computed partially before the shuffle, so however many rows
-    share a key, only one value per key and map task crosses the network.
+    Both are plain ``min`` aggregates, computed partially before the shuffle, so
+    however many rows share a key only one value per key and task moves. The
+    second ``min`` over the negated copy id detects copies of the first row in
+    the same pass.
     """
     if ARRIVAL not in df.columns:
         df = with_arrival(df)
-    return df.where(not_blank(key)).groupBy(key).agg(F.min(ARRIVAL).alias("first"))
+    lo = F.min(F.struct(F.col(ARRIVAL).alias("a"), F.col(COPY).alias("c")))
+    hi = F.min(F.struct(F.col(ARRIVAL).alias("a"), (-F.col(COPY)).alias("c")))
+    return (
+        df.where(not_blank(key))
+        .groupBy(key)
+        .agg(lo.alias("lo"), hi.alias("hi"))
+        .select(
+            key,
+            F.col("lo.a").alias("first"),
+            F.col("lo.c").alias("first_copy"),
+            (F.col("lo.c") != -F.col("hi.c")).alias("copies"),
+        )
+    )
 
 
 def mark_duplicates(df: DataFrame, key: str) -> DataFrame:
-    """Add ``duplicate_col(key)``: TRUE for rows after the first of their non-blank key."""
+    """Add ``duplicate_col(key)``: TRUE for rows after the first of their non-blank key.
+
+    A row is after the first when it arrived later, or when it is an exact copy
+    of the first row other than the one copy that counts. Copy ids are only
+    compared when copies exist, so rows without copies are judged the same
+    however often the input is recomputed.
+    """
     firsts = first_arrivals(df, key).select(
-        F.col(key).alias(_FIRST_KEY), F.col("first").alias(_FIRST)
+        F.col(key).alias(_FIRST_KEY),
+        F.col("first").alias(_FIRST),
+        F.col("first_copy").alias(_FIRST_COPY),
+        F.col("copies").alias(_COPIES),
     )
     joined = df.join(firsts, F.col(key) == F.col(_FIRST_KEY), "left")
-    dup = F.when(F.col(_FIRST).isNotNull(), F.col(ARRIVAL) != F.col(_FIRST))
-    return joined.withColumn(duplicate_col(key), dup).drop(_FIRST_KEY, _FIRST)
+    later = F.col(ARRIVAL) > F.col(_FIRST)
+    extra_copy = (F.col(ARRIVAL) == F.col(_FIRST)) & F.col(_COPIES) & (F.col(COPY) != F.col(_FIRST_COPY))
+    dup = F.when(F.col(_FIRST).isNotNull(), later | extra_copy)
+    return joined.withColumn(duplicate_col(key), dup).drop(_FIRST_KEY, _FIRST, _FIRST_COPY, _COPIES)
 
 
 def parent_keys(parent: DataFrame, key: str) -> DataFrame:

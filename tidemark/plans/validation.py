@@ -13,11 +13,12 @@ from tidemark.functions.parse import parse_date, parse_double, parse_int
 from tidemark.functions.text import is_blank, not_blank
 from tidemark.operators.ordering import with_position
 from tidemark.operators.specs import ARRIVAL_COLUMNS, ORDERS
+from tidemark.operators.rules import duplicate_col
 from tidemark.operators.validate import (
-    ARRIVAL,
     REASON,
     check,
     first_arrivals,
+    mark_duplicates,
     parent_keys,
     with_arrival,
 )
@@ -114,10 +115,8 @@ def repeated_order_ids(spark: SparkSession, root: str) -> DataFrame:
     firsts = first_arrivals(raw, "order_id").select(
         F.col("order_id").alias("__tm_key"), F.col("first")
     )
-    later = raw.join(firsts, F.col("order_id") == F.col("__tm_key")).where(
-        F.col(ARRIVAL) != F.col("first")
-    )
-    return later.select(
+    later = mark_duplicates(raw, "order_id").where(F.col(duplicate_col("order_id")))
+    return later.join(firsts, F.col("order_id") == F.col("__tm_key")).select(
         "source_file",
         "line_no",
         "order_id",
