@@ -40,7 +40,9 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else round(v, 6)
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "item"):
         try:
             return _norm(v.item())
         except (ValueError, AttributeError):
