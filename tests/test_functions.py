@@ -1,3 +1,4 @@
+# Every row, name, key and file below is made up for these tests.
 import math
 
 import pytest
