@@ -192,3 +192,25 @@ def test_items_match_brute_force(spark, seed, partitions):
     df = spark.createDataFrame(items, schema).repartition(partitions)
     out = check(df, ORDER_ITEMS, {"orders": orders, "products": products})
     assert reasons(out) == brute_force_items(items, {"O1", "O2"}, {"P1", "P2"})
+
+
+def test_hot_keys_are_salted_without_changing_results(spark):
+    from tidemark.operators.skew import hot_keys
+
+    rnd = random.Random(11)
+    items = []
+    for n in range(3000):
+        key = "I-HOT" if n % 3 == 0 else f"I{rnd.randrange(500)}"
+        product = "P1" if n % 2 == 0 else rnd.choice(["P2", "P9"])
+        items.append((key, "O1", product, "1", "1.0", __import__("datetime").date(2026, 1, 1 + n % 4), "f.csv", n + 2))
+    schema = "order_item_id string, order_id string, product_id string, quantity string, unit_price string, load_date date, source_file string, line_no bigint"
+    df = spark.createDataFrame(items, schema).repartition(4)
+    orders = raw_frame(spark, "orders", [("O1", "C", "S", "2026-01-01", None)])
+    products = raw_frame(spark, "products", [("P1", "", "", "1"), ("P2", "", "", "1")])
+    parents = {"orders": orders, "products": products}
+    assert set(hot_keys(df, "order_item_id", rows_per_task=200)) == {"I-HOT"}
+    assert "P1" in hot_keys(df, "product_id", rows_per_task=200)
+    salted = check(df, ORDER_ITEMS, parents, rows_per_task=200)
+    plain = check(df, ORDER_ITEMS, parents, rows_per_task=None)
+    assert reasons(salted) == reasons(plain)
+    assert "__tm_salt" in salted._jdf.queryExecution().optimizedPlan().toString()

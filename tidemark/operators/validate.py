@@ -7,8 +7,10 @@
 * the parsed value of every column a rule parses;
 * for each uniqueness rule, the first arrival of the row's key, found with a
   partially aggregated ``min`` per key and joined back. A hot key is reduced
-  map-side before the shuffle, and the join back is a plain equi-join that
-  adaptive execution can split when one key holds a large share of the rows;
+  map-side before the shuffle, and in the join back its rows are salted over
+  several tasks (the per-key side is repeated per salt), because the join
+  reuses the aggregate's partitioning and leaves nothing for adaptive
+  execution to split;
 * for each reference rule, a marker from a left join to the parent's distinct
   non-blank keys, so repeated parent keys cannot multiply child rows;
 * ``error_reason``: the first failing rule in declared order, else NULL.
@@ -37,6 +39,7 @@ from tidemark.operators.rules import (
     parsed_col,
     reference_col,
 )
+from tidemark.operators.skew import DEFAULT_ROWS_PER_TASK, hot_keys, salted_join
 from tidemark.operators.specs import ARRIVAL_COLUMNS, DatasetSpec
 
 REASON = "error_reason"
@@ -90,7 +93,7 @@ def first_arrivals(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def mark_duplicates(df: DataFrame, key: str) -> DataFrame:
+def mark_duplicates(df: DataFrame, key: str, hot: dict | None = None) -> DataFrame:
     """Add ``duplicate_col(key)``: TRUE for rows after the first of their non-blank key.
 
     A row is after the first when it arrived later, or when it is an exact copy
@@ -104,7 +107,7 @@ def mark_duplicates(df: DataFrame, key: str) -> DataFrame:
         F.col("first_copy").alias(_FIRST_COPY),
         F.col("copies").alias(_COPIES),
     )
-    joined = df.join(firsts, F.col(key) == F.col(_FIRST_KEY), "left")
+    joined = salted_join(df, firsts, key, _FIRST_KEY, "left", hot or {}, F.col(COPY))
     later = F.col(ARRIVAL) > F.col(_FIRST)
     extra_copy = (F.col(ARRIVAL) == F.col(_FIRST)) & F.col(_COPIES) & (F.col(COPY) != F.col(_FIRST_COPY))
     dup = F.when(F.col(_FIRST).isNotNull(), later | extra_copy)
@@ -116,15 +119,18 @@ def parent_keys(parent: DataFrame, key: str) -> DataFrame:
     return parent.where(not_blank(key)).select(key).distinct()
 
 
-def mark_references(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+def mark_references(
+    df: DataFrame, column: str, keys: DataFrame, key: str, hot: dict | None = None
+) -> DataFrame:
     """Add ``reference_col(column)``: TRUE when ``column`` equals one of ``keys``.
 
     A left join keeps every child row; the keys are distinct, so no row repeats.
     Whether the key set is broadcast is left to the planner's size estimate and
-    to adaptive execution's runtime size check.
+    to adaptive execution's runtime size check; ``hot`` values are split
+    across several tasks (see :mod:`tidemark.operators.skew`).
     """
     hits = keys.select(F.col(key).alias(_PARENT_KEY)).withColumn(_PARENT_HIT, F.lit(True))
-    joined = df.join(hits, F.col(column) == F.col(_PARENT_KEY), "left")
+    joined = salted_join(df, hits, column, _PARENT_KEY, "left", hot or {}, F.col(COPY))
     return joined.withColumn(reference_col(column), F.col(_PARENT_HIT)).drop(
         _PARENT_KEY, _PARENT_HIT
     )
@@ -148,24 +154,29 @@ def check(
     parents: Mapping[str, DataFrame] | None = None,
     rules: tuple[Rule, ...] | None = None,
     order_by: tuple[str, ...] = ARRIVAL_COLUMNS,
+    rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Judge every row of ``df`` by ``spec``'s rules; adds helpers and ``error_reason``.
 
     ``parents`` maps a parent dataset name to its raw rows. ``rules`` defaults
     to all of the spec's rules; pass a subset to stop earlier. ``order_by``
     names the columns giving arrival order (inputs not read from files supply
-    their own).
+    their own). Keys and references holding more than ``rows_per_task`` rows
+    are split across tasks; ``None`` turns the hot-key sampling off.
     """
     rules = spec.rules if rules is None else rules
     out = with_parsed(with_arrival(df, order_by), spec)
+    def hot(column: str) -> dict:
+        return hot_keys(df, column, rows_per_task) if rows_per_task else {}
+
     for rule in rules:
         if rule.kind == UNIQUE:
-            out = mark_duplicates(out, rule.column)
+            out = mark_duplicates(out, rule.column, hot(rule.column))
         elif rule.kind == REFERENCE:
             if not parents or rule.parent not in parents:
                 raise ValueError(f"{spec.name}: parent {rule.parent!r} is required")
             keys = parent_keys(parents[rule.parent], rule.parent_key)
-            out = mark_references(out, rule.column, keys, rule.parent_key)
+            out = mark_references(out, rule.column, keys, rule.parent_key, hot(rule.column))
     return out.withColumn(REASON, first_failure(rules))
 
 

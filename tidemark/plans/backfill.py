@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import not_blank
 from tidemark.operators.rules import REFERENCE, UNIQUE
 from tidemark.operators.specs import DATASET_ORDER, SPECS
-from tidemark.operators.validate import mark_duplicates, with_arrival, with_parsed
+from tidemark.operators.skew import hot_keys, salted_join
+from tidemark.operators.validate import COPY, mark_duplicates, with_arrival, with_parsed
 from tidemark.plans.loads import Loads
 
 
@@ -35,13 +36,15 @@ def valid_from(loads: Loads, dataset: str) -> DataFrame:
     spec = SPECS[dataset]
     out = with_parsed(with_arrival(loads.raw(dataset)), spec)
     ref_dates = []
+    raw = loads.raw(dataset)
     for i, rule in enumerate(spec.rules):
+        hot = hot_keys(raw, rule.column) if rule.kind in (UNIQUE, REFERENCE) else {}
         if rule.kind == UNIQUE:
-            out = mark_duplicates(out, rule.column)
+            out = mark_duplicates(out, rule.column, hot)
         elif rule.kind == REFERENCE:
             alias = f"__tm_from_{i}"
             firsts = _parent_first_dates(loads.raw(rule.parent), rule.parent_key, alias)
-            out = out.join(firsts, F.col(rule.column) == F.col(f"{alias}_key"), "left")
+            out = salted_join(out, firsts, rule.column, f"{alias}_key", "left", hot, F.col(COPY))
             ref_dates.append(F.col(alias))
     local_fail = F.lit(False)
     for rule in spec.rules:

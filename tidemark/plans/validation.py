@@ -14,6 +14,7 @@ from tidemark.functions.text import is_blank, not_blank
 from tidemark.operators.ordering import with_position
 from tidemark.operators.specs import ARRIVAL_COLUMNS, ORDERS
 from tidemark.operators.rules import duplicate_col
+from tidemark.operators.skew import hot_keys
 from tidemark.operators.validate import (
     REASON,
     check,
@@ -115,7 +116,8 @@ def repeated_order_ids(spark: SparkSession, root: str) -> DataFrame:
     firsts = first_arrivals(raw, "order_id").select(
         F.col("order_id").alias("__tm_key"), F.col("first")
     )
-    later = mark_duplicates(raw, "order_id").where(F.col(duplicate_col("order_id")))
+    hot = hot_keys(raw, "order_id")
+    later = mark_duplicates(raw, "order_id", hot).where(F.col(duplicate_col("order_id")))
     return later.join(firsts, F.col("order_id") == F.col("__tm_key")).select(
         "source_file",
         "line_no",
