@@ -48,6 +48,29 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK
     return {r[key]: math.ceil(r["n"] / fraction / rows_per_task) for r in sampled}
 
 
+def hot_keys_by_column(
+    df: DataFrame, columns: list[str], rows_per_task: int = DEFAULT_ROWS_PER_TASK, seed: int = 17
+) -> dict[str, dict]:
+    """:func:`hot_keys` for several columns from one sample: one job, however many columns."""
+    if not columns:
+        return {}
+    fraction = min(1.0, _SAMPLED_AT_THRESHOLD / rows_per_task)
+    pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])
+    sampled = (
+        df.sample(fraction=fraction, seed=seed)
+        .select(F.inline(pairs))
+        .where(F.col("v").isNotNull())
+        .groupBy("c", "v")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > F.lit(_SAMPLED_AT_THRESHOLD))
+        .collect()
+    )
+    out: dict[str, dict] = {c: {} for c in columns}
+    for r in sampled:
+        out[r["c"]][r["v"]] = math.ceil(r["n"] / fraction / rows_per_task)
+    return out
+
+
 def _salt_table(df: DataFrame, hot: dict) -> DataFrame:
     return df.sparkSession.createDataFrame(list(hot.items()), f"{_HOT_KEY} string, {_SALTS} int")
 

@@ -39,7 +39,7 @@ from tidemark.operators.rules import (
     parsed_col,
     reference_col,
 )
-from tidemark.operators.skew import DEFAULT_ROWS_PER_TASK, hot_keys, salted_join
+from tidemark.operators.skew import DEFAULT_ROWS_PER_TASK, hot_keys_by_column, salted_join
 from tidemark.operators.specs import ARRIVAL_COLUMNS, DatasetSpec
 
 REASON = "error_reason"
@@ -166,8 +166,11 @@ def check(
     """
     rules = spec.rules if rules is None else rules
     out = with_parsed(with_arrival(df, order_by), spec)
+    joined_columns = [r.column for r in rules if r.kind in (UNIQUE, REFERENCE)]
+    hot_by_column = hot_keys_by_column(df, joined_columns, rows_per_task) if rows_per_task else {}
+
     def hot(column: str) -> dict:
-        return hot_keys(df, column, rows_per_task) if rows_per_task else {}
+        return hot_by_column.get(column, {})
 
     for rule in rules:
         if rule.kind == UNIQUE:

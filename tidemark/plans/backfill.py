@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import not_blank
 from tidemark.operators.rules import REFERENCE, UNIQUE
 from tidemark.operators.specs import DATASET_ORDER, SPECS
-from tidemark.operators.skew import hot_keys, salted_join
+from tidemark.operators.skew import hot_keys_by_column, salted_join
 from tidemark.operators.validate import COPY, mark_duplicates, with_arrival, with_parsed
 from tidemark.plans.loads import Loads
 
@@ -37,8 +37,10 @@ def valid_from(loads: Loads, dataset: str) -> DataFrame:
     out = with_parsed(with_arrival(loads.raw(dataset)), spec)
     ref_dates = []
     raw = loads.raw(dataset)
+    joined = [r.column for r in spec.rules if r.kind in (UNIQUE, REFERENCE)]
+    hot_by_column = hot_keys_by_column(raw, joined)
     for i, rule in enumerate(spec.rules):
-        hot = hot_keys(raw, rule.column) if rule.kind in (UNIQUE, REFERENCE) else {}
+        hot = hot_by_column.get(rule.column, {})
         if rule.kind == UNIQUE:
             out = mark_duplicates(out, rule.column, hot)
         elif rule.kind == REFERENCE:
