@@ -113,3 +113,41 @@ def salted_join(
     )
     joined = salted_left.join(repeated_right, cond & (F.col(_SALT) == F.col(right_salt)), how)
     return joined.drop(_SALT, right_salt)
+
+
+def salted_equi_join(
+    left: DataFrame, right: DataFrame, on: str, how: str, hot: dict, spread: Column
+) -> DataFrame:
+    """:func:`salted_join` on a key column named ``on`` on both sides; keeps one ``on`` column."""
+    other = f"{on}__tm_r"
+    joined = salted_join(left, right.withColumnRenamed(on, other), on, other, how, hot, spread)
+    return joined.drop(other)
+
+
+_LEFT_JOIN_KEY = "__tm_join_key"
+_RIGHT_JOIN_KEY = "__tm_join_key_r"
+
+
+def _joinable(columns: list[str]) -> Column:
+    # NUL-separated text of the key columns; NULL when any key is NULL, so it
+    # matches exactly when every key matches.
+    parts = []
+    for c in columns:
+        parts += [F.col(c).cast("string"), F.lit("\u0000")]
+    return F.concat(*parts)
+
+
+def splittable_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``on`` planned with a fresh shuffle on both sides.
+
+    Joining on an injective text form of the keys means no existing
+    partitioning of either side (for example an aggregate on the same key)
+    satisfies the join, so both sides are shuffled for it and adaptive
+    execution can split a skewed partition. The right side's key columns are
+    dropped, as with ``join(right, on)``.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    lhs = left.withColumn(_LEFT_JOIN_KEY, _joinable(keys))
+    rhs = right.withColumn(_RIGHT_JOIN_KEY, _joinable(keys)).drop(*keys)
+    joined = lhs.join(rhs, F.col(_LEFT_JOIN_KEY) == F.col(_RIGHT_JOIN_KEY), how)
+    return joined.drop(_LEFT_JOIN_KEY, _RIGHT_JOIN_KEY)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import parse_whole_decimal
+from tidemark.operators.skew import salted_equi_join
 
 # Declared staging table schemas: column name and SQL type, in declared order.
 STAGING_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
@@ -118,17 +119,23 @@ FACT_COLUMNS = (
 )
 
 
-def enriched_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
-    """Staged orders with their customer and store attributes (inner joins)."""
+def enriched_orders(
+    orders: DataFrame, customers: DataFrame, stores: DataFrame, hot: dict | None = None
+) -> DataFrame:
+    """Staged orders with their customer and store attributes (inner joins).
+
+    ``hot`` maps a key column to its hot values (see :mod:`tidemark.operators.skew`);
+    their rows are salted across tasks.
+    """
+    hot = hot or {}
     c = customers.select(
         "customer_id", "customer_name", F.col("region").alias("customer_region")
     )
     s = stores.select("store_id", "store_name", F.col("region").alias("store_region"))
-    return (
-        orders.select("order_id", "customer_id", "store_id", "order_date")
-        .join(c, "customer_id")
-        .join(s, "store_id")
-    )
+    o = orders.select("order_id", "customer_id", "store_id", "order_date")
+    spread = F.col("order_id")
+    with_customer = salted_equi_join(o, c, "customer_id", "inner", hot.get("customer_id", {}), spread)
+    return salted_equi_join(with_customer, s, "store_id", "inner", hot.get("store_id", {}), spread)
 
 
 def fact_sales(
@@ -137,22 +144,25 @@ def fact_sales(
     products: DataFrame,
     customers: DataFrame,
     stores: DataFrame,
+    hot: dict | None = None,
 ) -> DataFrame:
     """One row per staged item whose order, product, customer and store are all staged.
 
     Inputs are staging tables (declared schemas). Orders are joined to customers
     and stores before the items, so the largest table is shuffled at most twice
     (by order and by product) instead of once per dimension. Staged keys are
-    unique, so no join multiplies rows. ``sales_amount`` is quantity times the
+    unique, so no join multiplies rows. Values listed in ``hot`` (per key
+    column, e.g. a product on a tenth of the items) are salted across tasks.
+    ``sales_amount`` is quantity times the
     item's unit price as a double; NaN and Infinity carry through.
     """
-    orders_full = enriched_orders(orders, customers, stores)
+    hot = hot or {}
+    orders_full = enriched_orders(orders, customers, stores, hot)
     p = products.select("product_id", "product_name", "category")
-    joined = (
-        items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "load_date")
-        .join(orders_full, "order_id")
-        .join(p, "product_id")
-    )
+    i = items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "load_date")
+    spread = F.col("order_item_id")
+    with_order = salted_equi_join(i, orders_full, "order_id", "inner", hot.get("order_id", {}), spread)
+    joined = salted_equi_join(with_order, p, "product_id", "inner", hot.get("product_id", {}), spread)
     return joined.select(
         "order_item_id",
         "order_id",

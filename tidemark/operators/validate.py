@@ -155,6 +155,7 @@ def check(
     rules: tuple[Rule, ...] | None = None,
     order_by: tuple[str, ...] = ARRIVAL_COLUMNS,
     rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
+    hot: dict[str, dict] | None = None,
 ) -> DataFrame:
     """Judge every row of ``df`` by ``spec``'s rules; adds helpers and ``error_reason``.
 
@@ -162,24 +163,30 @@ def check(
     to all of the spec's rules; pass a subset to stop earlier. ``order_by``
     names the columns giving arrival order (inputs not read from files supply
     their own). Keys and references holding more than ``rows_per_task`` rows
-    are split across tasks; ``None`` turns the hot-key sampling off.
+    are split across tasks; ``None`` turns the hot-key sampling off. ``hot``
+    gives the hot values per column directly instead of sampling.
     """
     rules = spec.rules if rules is None else rules
     out = with_parsed(with_arrival(df, order_by), spec)
     joined_columns = [r.column for r in rules if r.kind in (UNIQUE, REFERENCE)]
-    hot_by_column = hot_keys_by_column(df, joined_columns, rows_per_task) if rows_per_task else {}
-
-    def hot(column: str) -> dict:
+    if hot is not None:
+        hot_by_column = hot
+    elif rows_per_task:
+        hot_by_column = hot_keys_by_column(df, joined_columns, rows_per_task)
+    else:
+        hot_by_column = {}
+
+    def hot_values(column: str) -> dict:
         return hot_by_column.get(column, {})
 
     for rule in rules:
         if rule.kind == UNIQUE:
-            out = mark_duplicates(out, rule.column, hot(rule.column))
+            out = mark_duplicates(out, rule.column, hot_values(rule.column))
         elif rule.kind == REFERENCE:
             if not parents or rule.parent not in parents:
                 raise ValueError(f"{spec.name}: parent {rule.parent!r} is required")
             keys = parent_keys(parents[rule.parent], rule.parent_key)
-            out = mark_references(out, rule.column, keys, rule.parent_key, hot(rule.column))
+            out = mark_references(out, rule.column, keys, rule.parent_key, hot_values(rule.column))
     return out.withColumn(REASON, first_failure(rules))
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import star
+from tidemark.operators.rules import REFERENCE, UNIQUE
+from tidemark.operators.skew import hot_keys_by_column
 from tidemark.operators.specs import SPECS, DatasetSpec
 from tidemark.operators.validate import check, split_rejected, split_valid
 from tidemark.sources.tables import read_landed_files, read_raw
@@ -29,6 +31,7 @@ class Loads:
         self.until = until
         self._raw: dict[str, DataFrame] = {}
         self._checked: dict[str, DataFrame] = {}
+        self._hot: dict[str, dict] = {}
 
     def spec(self, dataset: str) -> DatasetSpec:
         return SPECS[dataset]
@@ -41,11 +44,19 @@ class Loads:
             self._raw[dataset] = df
         return self._raw[dataset]
 
+    def hot(self, dataset: str) -> dict[str, dict]:
+        """Hot values of the dataset's joined columns (keys and references), one sample each."""
+        if dataset not in self._hot:
+            spec = self.spec(dataset)
+            columns = list(dict.fromkeys(r.column for r in spec.rules if r.kind in (UNIQUE, REFERENCE)))
+            self._hot[dataset] = hot_keys_by_column(self.raw(dataset), columns)
+        return self._hot[dataset]
+
     def checked(self, dataset: str) -> DataFrame:
         if dataset not in self._checked:
             spec = self.spec(dataset)
             parents = {p: self.raw(p) for p in spec.parents}
-            self._checked[dataset] = check(self.raw(dataset), spec, parents)
+            self._checked[dataset] = check(self.raw(dataset), spec, parents, hot=self.hot(dataset))
         return self._checked[dataset]
 
     def staged(self, dataset: str) -> DataFrame:
@@ -59,12 +70,14 @@ class Loads:
 
     @cached_property
     def fact(self) -> DataFrame:
+        hot = {**self.hot("orders"), **self.hot("order_items")}
         return star.fact_sales(
             self.staging("order_items"),
             self.staging("orders"),
             self.staging("products"),
             self.staging("customers"),
             self.staging("stores"),
+            hot,
         )
 
     @cached_property
