@@ -2,7 +2,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.functions import is_blank, parse_date, parse_double, parse_int, parse_whole_decimal
 

@@ -3,7 +3,6 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import raw_frame
 from tidemark.operators.specs import CUSTOMERS, ORDER_ITEMS, ORDERS
