@@ -1,6 +1,8 @@
 # Every row, name and key below is made up for these tests.
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tidemark.operators import star
 from tidemark.operators.skew import salted_equi_join
 
@@ -37,3 +39,24 @@ def test_salted_left_join_keeps_unmatched_rows(spark):
     assert sorted(((r.k, r.v, r.w) for r in out.collect()), key=str) == sorted(
         [("a", 1, "x"), ("a", 2, "x"), ("b", 3, None), (None, 4, None)], key=str
     )
+
+
+def test_star_build_twice_honours_the_save_mode(spark, scratch):
+    import pytest
+
+    from tidemark.plans.jobs import build_star_schema
+
+    items, orders, products, customers, stores = _tables(spark)
+    staging = {
+        "order_items": items,
+        "orders": orders,
+        "products": products.withColumn("price", F.lit(None).cast("decimal(10,0)")),
+        "customers": customers,
+        "stores": stores,
+    }
+    first = dict(build_star_schema(spark, staging, scratch, "replace").collect())
+    again = dict(build_star_schema(spark, staging, scratch, "replace").collect())
+    assert first == again and first["fact_sales"] == 200 and first["dim_date"] == 7
+    with pytest.raises(Exception):
+        build_star_schema(spark, {**staging, "order_items": items.limit(10)}, scratch, "error-if-exists")
+    assert spark.table("fact_sales").count() == 200
