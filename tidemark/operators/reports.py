@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import with_position
+from tidemark.operators.skew import salted_equi_join
 
 def _total() -> F.Column:
     return F.sum("sales_amount").alias("total_sales")
@@ -53,15 +54,16 @@ def top_customers(fact: DataFrame, limit: int = 100) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-def sales_by_status(fact: DataFrame, orders: DataFrame) -> DataFrame:
+def sales_by_status(fact: DataFrame, orders: DataFrame, hot: dict | None = None) -> DataFrame:
     """Fact sales per staged order status; status text is exact, NULL and '' are groups.
 
-    Staged order ids are unique, so the join adds one status per fact row.
+    Staged order ids are unique, so the join adds one status per fact row;
+    ``hot`` order ids are salted across tasks.
     """
     status = orders.select("order_id", "status")
+    lines = fact.select("order_id", "order_item_id", "sales_amount")
     return (
-        fact.select("order_id", "sales_amount")
-        .join(status, "order_id")
+        salted_equi_join(lines, status, "order_id", "inner", hot or {}, F.col("order_item_id"))
         .groupBy("status")
         .agg(
             F.count(F.lit(1)).alias("items"),

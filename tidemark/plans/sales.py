@@ -93,7 +93,8 @@ def top_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_status(spark: SparkSession, root: str) -> DataFrame:
     loads = Loads(spark, root)
-    return reports.sales_by_status(loads.fact, loads.staged("orders"))
+    hot = loads.hot("order_items").get("order_id", {})
+    return reports.sales_by_status(loads.fact, loads.staged("orders"), hot)
 
 
 def sales_by_store_region(spark: SparkSession, root: str) -> DataFrame:
