@@ -9,7 +9,7 @@ from tidemark.plans.loads import Loads
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_one_pass_equals_rejudging_every_date(spark, data_dir, tables):
+def test_one_pass_equals_rechecking_every_date(spark, data_dir, tables):
     root = f"{data_dir}/{tables}"
     got = backfill_daily_audits(spark, root).toPandas()
     exp = duck(root).execute(BACKFILL_DAILY_AUDITS).df()

@@ -98,7 +98,7 @@ def mark_duplicates(df: DataFrame, key: str, hot: dict | None = None) -> DataFra
 
     A row is after the first when it arrived later, or when it is an exact copy
     of the first row other than the one copy that counts. Copy ids are only
-    compared when copies exist, so rows without copies are judged the same
+    compared when copies exist, so rows without copies get the same outcome
     however often the input is recomputed.
     """
     firsts = first_arrivals(df, key).select(
@@ -157,7 +157,7 @@ def check(
     rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
     hot: dict[str, dict] | None = None,
 ) -> DataFrame:
-    """Judge every row of ``df`` by ``spec``'s rules; adds helpers and ``error_reason``.
+    """Check every row of ``df`` by ``spec``'s rules; adds helpers and ``error_reason``.
 
     ``parents`` maps a parent dataset name to its raw rows. ``rules`` defaults
     to all of the spec's rules; pass a subset to stop earlier. ``order_by``
@@ -216,5 +216,5 @@ def split_rejected(checked: DataFrame) -> DataFrame:
 
 
 def failure_flags(spec: DatasetSpec) -> list[tuple[int, Rule, Column]]:
-    """(check number, rule, predicate) for every rule, each judged on its own."""
+    """(check number, rule, predicate) for every rule, each taken on its own."""
     return [(i, r, r.fails()) for i, r in enumerate(spec.rules, start=1)]

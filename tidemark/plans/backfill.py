@@ -1,6 +1,6 @@
 """Audit counts every past daily run would have recorded, computed in one pass.
 
-A run on date D judges the rows loaded on or before D, with parents limited
+A run on date D checks the rows loaded on or before D, with parents limited
 the same way. Arrival order starts with the load date, so a row's first
 occurrence never changes with D, and the row-local checks never do. Only the
 parent checks change: a reference passes from the first load date on which

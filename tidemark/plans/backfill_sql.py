@@ -1,4 +1,4 @@
-"""Brute-force DuckDB SQL for the daily backfill counts: every run date re-judges
+"""Brute-force DuckDB SQL for the daily backfill counts: every run date re-checks
 the rows loaded up to it, with parents limited the same way. Used as a test
 oracle for the one-pass computation."""
 

@@ -34,27 +34,27 @@ def outcomes(loads: Loads, dataset: str) -> DataFrame:
 
 
 def validate_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Customer rows judged by: three not-blank checks, the signup date format, unique key."""
+    """Customer rows checked by: three not-blank checks, the signup date format, unique key."""
     return outcomes(Loads(spark, root), "customers")
 
 
 def validate_products(spark: SparkSession, root: str) -> DataFrame:
-    """Product rows judged by: three not-blank checks, price type and sign, unique key."""
+    """Product rows checked by: three not-blank checks, price type and sign, unique key."""
     return outcomes(Loads(spark, root), "products")
 
 
 def validate_stores(spark: SparkSession, root: str) -> DataFrame:
-    """Store rows judged by: three not-blank checks and a unique key."""
+    """Store rows checked by: three not-blank checks and a unique key."""
     return outcomes(Loads(spark, root), "stores")
 
 
 def validate_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Order rows judged by: four not-blank checks, date format, unique key, raw customer and store."""
+    """Order rows checked by: four not-blank checks, date format, unique key, raw customer and store."""
     return outcomes(Loads(spark, root), "orders")
 
 
 def validate_order_items(spark: SparkSession, root: str) -> DataFrame:
-    """Item rows judged by: five not-blank checks, quantity and price type and sign,
+    """Item rows checked by: five not-blank checks, quantity and price type and sign,
     unique key, raw order and product."""
     return outcomes(Loads(spark, root), "order_items")
 
