@@ -87,6 +87,8 @@ def scan(docs: DataFrame, templates: list[Template] = NOTICES, text_column: str
     found around it, weighted by rarity: 1 if the whole text stands there.
     Texts that are null or empty have no words and no matches. All columns and
     rows are kept; existing columns named ``n_words`` or ``matches`` are replaced.
+    Write the result before filtering by it: Spark would move the filter into the
+    search, word by word.
     """
     if len(templates) >= _SHIFT or any(len(set(t.key.split())) < 2 or t.key not in t.text for t in templates):
         raise ValueError("a key phrase needs two different words and must be part of its text")

@@ -37,7 +37,8 @@ def text_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     Words are runs of non-white-space. ``n_dup_lines`` counts lines with a word
     that equal an earlier line. A null text counts as empty. Every row is kept;
-    existing columns with these names are replaced.
+    existing columns with these names are replaced. Write the result before
+    filtering by it: Spark would move the filter into the counting, word by word.
     """
     new = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -103,7 +104,8 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     fifth of its words in repeated windows. It is kept if it passes them and
     ``line_verdicts`` doesn't find it depleted.
     """
-    counts = text_counts(docs.select(id_column, text_column), text_column)
+    # Stored, since a later filter pushed into the counting would split each text again for every word.
+    counts = stored(text_counts(docs.select(id_column, text_column), text_column), "text-counts")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     depleted = line_verdicts(docs, id_column=id_column, text_column=text_column, host_column=host_column).where("depleted")
     depleted = depleted.select(F.col("id").alias(id_column), "depleted")
