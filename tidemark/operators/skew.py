@@ -20,6 +20,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import not_blank
+
 DEFAULT_ROWS_PER_TASK = 2_000_000
 # Expected sampled rows of a key at the hot threshold.
 _SAMPLED_AT_THRESHOLD = 200
@@ -71,43 +73,6 @@ def hot_keys_by_column(
     return out
 
 
-def hot_keys_by_table(
-    tables: dict[str, tuple[DataFrame, list[str]]],
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    seed: int = 17,
-) -> dict[str, dict[str, dict]]:
-    """:func:`hot_keys` for several tables and columns from one job.
-
-    ``tables`` maps a name to (frame, columns); the result maps name, then
-    column, to that column's hot values and salt counts.
-    """
-    fraction = min(1.0, _SAMPLED_AT_THRESHOLD / rows_per_task)
-    parts = []
-    for name, (df, columns) in tables.items():
-        if not columns:
-            continue
-        pairs = F.array(
-            *[F.struct(F.lit(name).alias("t"), F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns]
-        )
-        parts.append(df.sample(fraction=fraction, seed=seed).select(F.inline(pairs)))
-    out: dict[str, dict[str, dict]] = {name: {c: {} for c in cols} for name, (_, cols) in tables.items()}
-    if not parts:
-        return out
-    sampled = parts[0]
-    for p in parts[1:]:
-        sampled = sampled.unionByName(p)
-    rows = (
-        sampled.where(F.col("v").isNotNull())
-        .groupBy("t", "c", "v")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > F.lit(_SAMPLED_AT_THRESHOLD))
-        .collect()
-    )
-    for r in rows:
-        out[r["t"]][r["c"]][r["v"]] = math.ceil(r["n"] / fraction / rows_per_task)
-    return out
-
-
 def _salt_table(df: DataFrame, hot: dict) -> DataFrame:
     return df.sparkSession.createDataFrame(list(hot.items()), f"{_HOT_KEY} string, {_SALTS} int")
 
@@ -124,9 +89,15 @@ def salted_join(
     """``left`` joined to ``right`` (one row per ``right_key``) on equal keys, hot keys split.
 
     ``spread`` is a per-row value of ``left`` used to pick a row's salt. Without
-    hot keys this is a plain equi-join.
+    hot keys this is a plain equi-join. The right side has no NULL or blank key.
+    A join that keeps all left rows gives each NULL or blank left key a value of
+    its own, so that these rows don't meet in one task.
     """
-    cond = F.col(left_key) == F.col(right_key)
+    key = F.col(left_key)
+    if how.startswith("left"):
+        unmatched = F.concat(F.lit("\u0000"), F.xxhash64(spread).cast("string"))
+        key = F.when(not_blank(left_key), key).otherwise(unmatched)
+    cond = key == F.col(right_key)
     if not hot:
         return left.join(right, cond, how)
     salts = F.broadcast(_salt_table(left, hot))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import star
 from tidemark.operators.rules import REFERENCE, UNIQUE
-from tidemark.operators.skew import hot_keys_by_table
+from tidemark.operators.skew import hot_keys_by_column
 from tidemark.operators.specs import SPECS, DatasetSpec
 from tidemark.operators.validate import check, split_rejected, split_valid
 from tidemark.sources.tables import read_landed_files, read_raw
@@ -45,16 +45,10 @@ class Loads:
         return self._raw[dataset]
 
     def hot(self, dataset: str) -> dict[str, dict]:
-        """Hot values of the dataset's joined columns (keys and references).
-
-        The first call samples all five datasets in one job; later calls reuse it.
-        """
-        if not self._hot:
-            tables = {}
-            for ds, spec in SPECS.items():
-                columns = list(dict.fromkeys(r.column for r in spec.rules if r.kind in (UNIQUE, REFERENCE)))
-                tables[ds] = (self.raw(ds), columns)
-            self._hot = hot_keys_by_table(tables)
+        """Hot values of the dataset's joined columns (keys and references), sampled once."""
+        if dataset not in self._hot:
+            columns = list(dict.fromkeys(r.column for r in SPECS[dataset].rules if r.kind in (UNIQUE, REFERENCE)))
+            self._hot[dataset] = hot_keys_by_column(self.raw(dataset), columns)
         return self._hot[dataset]
 
     def checked(self, dataset: str) -> DataFrame:

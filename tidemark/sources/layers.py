@@ -13,6 +13,7 @@ partition overwrite is not used: it would keep old rejects after a clean rerun.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +43,22 @@ def write_layer(df: DataFrame, root: str, layer: str, dataset: str, run_date: st
     return path
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was ever written there."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def empty_layer(spark: SparkSession, root: str, layer: str, dataset: str, run_date: str) -> None:
+    """Replace an earlier output of ``run_date``, if there is one, by a table without rows."""
+    try:
+        schema = read_layer(spark, root, layer, dataset, run_date).schema
+    except AnalysisException as exc:
+        if not is_missing(exc):
+            raise
+        return
+    write_layer(spark.createDataFrame([], schema), root, layer, dataset, run_date)
+
+
 def read_layer(
     spark: SparkSession,
     root: str,
