@@ -47,7 +47,7 @@ def frame(key: int, ids: np.ndarray) -> bytes:
     return length + struct.pack(CRC, masked_crc(length)) + payload + struct.pack(CRC, masked_crc(payload))
 
 
-def unframe(record: bytes) -> tuple[int, np.ndarray]:
+def unframe(record: bytes | memoryview) -> tuple[int, np.ndarray]:
     """Document id and token ids of one record; ValueError if a checksum or the length is wrong."""
     length, crc = struct.unpack_from(HEAD, record)
     payload = record[HEAD_BYTES : HEAD_BYTES + length]
@@ -133,13 +133,20 @@ def read_records(spark: SparkSession, path: str, index: DataFrame | None = None)
     """
     index = read_index(spark, path) if index is None else index
     places = index.groupBy("part").agg(F.collect_list(F.struct("offset", "length", "start")).alias("places"))
-    cut = F.expr("transform(places, p -> struct(p.start as start, substring(content, int(p.offset + 1), int(p.length)) as record))")
-    records = _files(spark, path).join(places, "part").select(F.inline(cut))
+    records = _files(spark, path).join(places, "part").select("content", "places")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [unframe(r.as_py()) for r in batch.column(1)]
-            ids = pa.array([x.astype("<u4").tobytes() for _, x in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int64()), batch.column(0), ids], names=["id", "start", "ids"])
+            for content, places in zip(*batch.columns):
+                data, places = memoryview(content.as_buffer()), places.as_py()
+                for at in range(0, len(places), 1000):
+                    some = places[at : at + 1000]
+                    found = [unframe(data[p["offset"] : p["offset"] + p["length"]]) for p in some]
+                    columns = [
+                        pa.array([key for key, _ in found], pa.int64()),
+                        pa.array([p["start"] for p in some], pa.int64()),
+                        pa.array([ids.astype("<u4").tobytes() for _, ids in found], pa.binary()),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "ids"])
 
     return records.mapInArrow(rows, "id bigint, start bigint, ids binary")
