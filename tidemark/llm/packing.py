@@ -144,6 +144,12 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = 2048) -> DataFrame
     return placed.select(*[c for c in pieces.columns if c != "_cell"], "_place.*")
 
 
+def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+    return pa.RecordBatch.from_arrays(columns, names=["id", "piece", "start", "length", "ids"])
+
+
 def token_pieces(
     docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -155,17 +161,18 @@ def token_pieces(
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+        encode, found = encoder(tokenizer), []
         for batch in batches:
-            found = []
             for key, ids in zip(batch.column(0).to_pylist(), encode.encode(t.as_py() for t in batch.column(1))):
                 ids = np.append(ids, encode.dtype.type(end_id)).astype("<u4")
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
-                found += [(key, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            for at in range(0, len(found), 4096):
-                columns = zip(*found[at : at + 4096])
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["id", "piece", "start", "length", "ids"])
+                for k, (begin, end) in enumerate(zip(cuts, cuts[1:])):
+                    found.append((key, k, begin, end - begin, ids[begin:end].tobytes()))
+                    if len(found) == 1024:
+                        yield _piece_batch(found)
+                        found = []
+        if found:
+            yield _piece_batch(found)
 
     docs = docs.select(F.col(id_column).cast("bigint"), text_column)
     return docs.mapInArrow(rows, "id bigint, piece int, start bigint, length bigint, ids binary")
