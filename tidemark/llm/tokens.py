@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 120_000
 CHUNK_CHARS = 1_000_000
 #: White space as the tokenizer's own split pattern sees it, which leaves out U+001C to U+001F.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
