@@ -65,8 +65,12 @@ def _schedule(sources: DataFrame, total: int) -> DataFrame:
     return ranked.select(F.col("id").alias("slot"), "source_no", (F.col("rank") + F.col("base")).alias("rank"), "slots")
 
 
-def _shuffled(docs: DataFrame, seed: int) -> DataFrame:
-    """``docs`` (id, source_no, size) with ``start``: words of the source's documents that come before, in random order."""
+def _shuffled(docs: DataFrame, blocks: DataFrame, seed: int) -> DataFrame:
+    """``docs`` (id, source_no, size) with ``start``: words of the source's documents that come before, in random order.
+
+    The columns of ``blocks``, a row per source, come along with each part's
+    start, so that no source's documents meet in one task.
+    """
     cells = 1 + docs.count() // ROWS_PER_CELL
     docs = docs.withColumn("key", F.xxhash64("id", F.lit(seed)))
     docs = docs.withColumn("part", F.floor((F.col("key") / 2.0**64 + 0.5) * cells))
@@ -74,8 +78,9 @@ def _shuffled(docs: DataFrame, seed: int) -> DataFrame:
     base = F.sum("n").over(Window.partitionBy("source_no").orderBy("part")) - F.col("n")
     within = Window.partitionBy("source_no", "part").orderBy("key", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = docs.withColumn("through", F.sum("size").over(within))
-    placed = placed.join(totals.select("source_no", "part", base.alias("base")), ["source_no", "part"])
-    return placed.select("id", "source_no", "size", (F.col("base") + F.col("through") - F.col("size")).alias("start"))
+    parts = totals.select("source_no", "part", base.alias("base")).join(blocks, "source_no")
+    placed = placed.join(parts, ["source_no", "part"]).withColumn("start", F.col("base") + F.col("through") - F.col("size"))
+    return placed.drop("key", "part", "through", "base")
 
 
 def mix(
@@ -116,7 +121,7 @@ def mix(
 
     given = slots.groupBy("source_no").agg(F.first("slots").alias("slots")).join(sources, "source_no")
     blocks = given.select("source_no", "source_size", "words", F.ceil(F.col("words") / F.col("slots")).alias("block"))
-    placed = _shuffled(docs.where("size > 0").select("id", "source_no", "size"), seed).join(blocks, "source_no")
+    placed = _shuffled(docs.where("size > 0").select("id", "source_no", "size"), blocks, seed)
     rounds = placed.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))))
     rounds = rounds.withColumn("begin", F.col("start") + F.col("round") * F.col("source_size"))
     rounds = rounds.withColumn("end", F.least(F.col("begin") + F.col("size"), F.col("words"))).where("begin < end")
