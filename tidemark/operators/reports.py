@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import with_position
-from tidemark.operators.skew import salted_equi_join
+from tidemark.operators.skew import salted_equi_join, splittable_join
+
 
 def _total() -> F.Column:
     return F.sum("sales_amount").alias("total_sales")
@@ -142,3 +143,32 @@ def approx_distinct_customers_by_month(fact: DataFrame, rsd: float = 0.01) -> Da
         F.count(F.lit(1)).alias("items"),
         F.approx_count_distinct("customer_id", rsd).alias("customers"),
     )
+
+
+def products_bought_together(baskets: DataFrame) -> DataFrame:
+    """Orders that hold both of two products, and how much more often than by chance (``lift``).
+
+    ``baskets`` has one row per order and product, and is read several times, so
+    it should be stored. Every pair is returned. Counting pairs means making
+    them, so the work grows with the square of an order's products.
+    """
+    held = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = baskets.select("order_id").distinct().count()
+    a = baskets.withColumnRenamed("product_id", "product_a")
+    b = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = splittable_join(a, b, "order_id").where("product_a < product_b")
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    for side in ("a", "b"):
+        pairs = pairs.join(held.select(F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"orders_{side}")), f"product_{side}")
+    lift = F.col("orders").cast("double") * total / (F.col("orders_a") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders", lift.alias("lift"))
+
+
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """Customers with an order in each month since their first, by month of first order."""
+    months = fact.select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id")).alias("cohort_month")  # a row per month at most
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = months.select("month", first).groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).withColumn("retained_share", F.col("customers") / F.col("cohort_size"))

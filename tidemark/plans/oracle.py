@@ -8,6 +8,7 @@ from tidemark.plans import (
     sales_sql,
     sinks_sql,
     validation_sql,
+    versions_sql,
 )
 
 ORACLE_SQL = {
@@ -77,4 +78,9 @@ ORACLE_SQL = {
     "stream_validate_order_items": validation_sql.VALIDATE_ORDER_ITEMS,
     "stream_sales_by_category": sales_sql.SALES_BY_CATEGORY,
     "stream_register_partitions": landing_sql.REGISTER_PARTITIONS,
+    "audit_history": versions_sql.AUDIT_HISTORY,
+    "staged_customer_versions": versions_sql.STAGED_CUSTOMER_VERSIONS,
+    "missed_item_corrections": versions_sql.MISSED_ITEM_CORRECTIONS,
+    "products_bought_together": versions_sql.PRODUCTS_BOUGHT_TOGETHER,
+    "customer_retention": versions_sql.CUSTOMER_RETENTION,
 }

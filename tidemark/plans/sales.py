@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import reports, star
 from tidemark.plans.audits import latest_load_date
 from tidemark.plans.loads import Loads
-from tidemark.session import work_dir
+from tidemark.session import ensure_checkpoint_dir, work_dir
 from tidemark.sources.layers import declare_staging_table, materialize, write_layer
 
 
@@ -120,3 +120,14 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_distinct_customers_by_month(Loads(spark, root).fact)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that customers buy in the same order, with their lift."""
+    ensure_checkpoint_dir(spark)
+    baskets = Loads(spark, root).fact.select("order_id", "product_id").distinct().checkpoint()
+    return reports.products_bought_together(baskets)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_retention(Loads(spark, root).fact)
