@@ -6,13 +6,16 @@ keyed by ``(source_file, line_no)``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import parse_date, parse_double, parse_int
 from tidemark.functions.text import is_blank, not_blank
+from tidemark.operators import audit
 from tidemark.operators.ordering import with_position
-from tidemark.operators.specs import ARRIVAL_COLUMNS, ORDERS
+from tidemark.operators.specs import ARRIVAL_COLUMNS, ORDERS, SPECS
 from tidemark.operators.rules import duplicate_col
 from tidemark.operators.skew import hot_keys
 from tidemark.operators.validate import (
@@ -23,40 +26,77 @@ from tidemark.operators.validate import (
     parent_keys,
     with_arrival,
 )
+from tidemark.plans.jobs import GateFailure, record_run
 from tidemark.plans.loads import Loads
+from tidemark.session import work_dir
+from tidemark.sources.layers import read_layer
 
 OUTCOME_COLUMNS = ("source_file", "line_no", REASON)
 
 
-def outcomes(loads: Loads, dataset: str) -> DataFrame:
-    """``source_file, line_no, error_reason`` for every raw row of ``dataset``."""
-    return loads.checked(dataset).select(*OUTCOME_COLUMNS)
-
-
-def validate_customers(spark: SparkSession, root: str) -> DataFrame:
+def validated(
+    spark: SparkSession, root: str, dataset: str, out: str | None = None, run_date: str | None = None
+) -> DataFrame:
+    """Validate ``dataset``, write the run's outputs, and give the outcome of every raw row from them.
+
+    Staged rows, rejected rows and the audit record replace those of ``run_date``
+    (default: the dataset's newest load date) under ``out`` (default: a fresh
+    work folder). Without a required column, or without rows, the record says
+    FAILED and the run raises :class:`~tidemark.plans.jobs.GateFailure`.
+    """
+    loads, spec = Loads(spark, root), SPECS[dataset]
+    raw = loads.raw(dataset)
+    run_date = run_date or str(raw.agg(F.max("load_date")).first()[0] or dt.date.today())
+    run = audit.Run(out or work_dir(spark, "validation"), run_date, f"{run_date}T00:00:00")
+
+    def checked() -> DataFrame:
+        missing = [c for c in spec.required if c not in raw.columns]
+        if missing:
+            raise GateFailure(f"Missing required columns: {missing}")
+        if raw.isEmpty():
+            raise GateFailure(audit.EMPTY_SOURCE)
+        return loads.checked(dataset)
+
+    record_run(spark, spec, run, checked)
+    staged = read_layer(spark, run.root, "staging", dataset, run_date).withColumn(REASON, F.lit(None).cast("string"))
+    rejected = read_layer(spark, run.root, "rejected", dataset, run_date)
+    return staged.select(*OUTCOME_COLUMNS).union(rejected.select(*OUTCOME_COLUMNS))
+
+
+def validate_customers(
+    spark: SparkSession, root: str, out: str | None = None, run_date: str | None = None
+) -> DataFrame:
     """Customer rows checked by: three not-blank checks, the signup date format, unique key."""
-    return outcomes(Loads(spark, root), "customers")
+    return validated(spark, root, "customers", out, run_date)
 
 
-def validate_products(spark: SparkSession, root: str) -> DataFrame:
+def validate_products(
+    spark: SparkSession, root: str, out: str | None = None, run_date: str | None = None
+) -> DataFrame:
     """Product rows checked by: three not-blank checks, price type and sign, unique key."""
-    return outcomes(Loads(spark, root), "products")
+    return validated(spark, root, "products", out, run_date)
 
 
-def validate_stores(spark: SparkSession, root: str) -> DataFrame:
+def validate_stores(
+    spark: SparkSession, root: str, out: str | None = None, run_date: str | None = None
+) -> DataFrame:
     """Store rows checked by: three not-blank checks and a unique key."""
-    return outcomes(Loads(spark, root), "stores")
+    return validated(spark, root, "stores", out, run_date)
 
 
-def validate_orders(spark: SparkSession, root: str) -> DataFrame:
+def validate_orders(
+    spark: SparkSession, root: str, out: str | None = None, run_date: str | None = None
+) -> DataFrame:
     """Order rows checked by: four not-blank checks, date format, unique key, raw customer and store."""
-    return outcomes(Loads(spark, root), "orders")
+    return validated(spark, root, "orders", out, run_date)
 
 
-def validate_order_items(spark: SparkSession, root: str) -> DataFrame:
+def validate_order_items(
+    spark: SparkSession, root: str, out: str | None = None, run_date: str | None = None
+) -> DataFrame:
     """Item rows checked by: five not-blank checks, quantity and price type and sign,
     unique key, raw order and product."""
-    return outcomes(Loads(spark, root), "order_items")
+    return validated(spark, root, "order_items", out, run_date)
 
 
 def order_first_failures(spark: SparkSession, root: str) -> DataFrame:
