@@ -49,3 +49,11 @@ def test_an_empty_dataset_has_a_failed_audit(spark):
     checked = check(raw_frame(spark, "stores", []), SPECS["stores"])
     row = audit.audit_record(checked, "stores", "job", audit.Run("root", "2026-01-01", "t")).first()
     assert (row.status, row.error_message, row.total_rows) == ("FAILED", "Source file is empty", 0)
+
+
+def test_a_salted_anti_join_keeps_only_unknown_keys(spark):
+    rows = spark.createDataFrame([("a", i) for i in range(50)] + [("b", i) for i in range(50)], "k string, i int")
+    known = spark.createDataFrame([("a",)], "known string")
+    found = salted_join(rows, known, "k", "known", "left_anti", {"a": 4, "b": 3}, F.col("i"))
+    assert found.columns == ["k", "i"]
+    assert sorted(tuple(r) for r in found.collect()) == [("b", i) for i in range(50)]

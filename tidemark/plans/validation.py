@@ -17,7 +17,7 @@ from tidemark.operators import audit
 from tidemark.operators.ordering import with_position
 from tidemark.operators.specs import ARRIVAL_COLUMNS, ORDERS, SPECS
 from tidemark.operators.rules import duplicate_col
-from tidemark.operators.skew import hot_keys
+from tidemark.operators.skew import hot_keys, salted_join
 from tidemark.operators.validate import (
     REASON,
     check,
@@ -175,9 +175,10 @@ def customer_keys(spark: SparkSession, root: str) -> DataFrame:
 def unknown_item_products(spark: SparkSession, root: str) -> DataFrame:
     """Item rows whose non-blank product id equals no non-blank raw product id."""
     loads = Loads(spark, root)
-    keys = parent_keys(loads.raw("products"), "product_id")
-    items = loads.raw("order_items").where(not_blank("product_id"))
-    return items.join(keys, "product_id", "left_anti").select("source_file", "line_no", "product_id")
+    keys = parent_keys(loads.raw("products"), "product_id").withColumnRenamed("product_id", "known_id")
+    items = loads.raw("order_items").where(not_blank("product_id")).select("source_file", "line_no", "product_id")
+    spread = F.struct("source_file", "line_no")
+    return salted_join(items, keys, "product_id", "known_id", "left_anti", hot_keys(items, "product_id"), spread)
 
 
 def staged_order_items(spark: SparkSession, root: str) -> DataFrame:
