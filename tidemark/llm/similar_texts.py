@@ -9,7 +9,8 @@ compared document by document.
 A document's index tokens are its rarest shingles, just enough of them that two
 documents at the threshold must share one. Copies of one text are compared once
 per task, and a group's members are never compared with each other, so work
-grows with the members of a group and not with its pairs.
+grows with the members of a group and not with its pairs. Before two whole sets
+are compared, small parity maps of them rule out most pairs that cannot link.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from tidemark.llm.shingles import shingle_set, word_hashes
 from tidemark.llm.storage import only_ids, stored
 
 COMMON_TOKENS = 200_000
-_PROFILE = "id bigint, n_shingles bigint, first bigint, copies_of bigint, common array<struct<token: bigint, n: bigint>>"
+_PROFILE = "id bigint, n_shingles bigint, first bigint, copies_of bigint, parities binary, common array<struct<token: bigint, n: bigint>>"
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -43,8 +44,29 @@ def _set_key(tokens: np.ndarray) -> int:
         return int((np.bitwise_xor.reduce(spread ^ (spread >> np.uint64(29))) + tokens.sum()).view(np.int64))
 
 
+def _parities(tokens: np.ndarray) -> bytes:
+    """For each slot that hashes fall in, whether an odd number of the set's do.
+
+    There are at least as many slots as shingles, and a power of two of them, so
+    that a longer map folds to the length of a shorter one.
+    """
+    slots = max(64, 1 << (len(tokens) - 1).bit_length())
+    counts = np.bincount((tokens & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits(counts.astype(np.uint8) & 1).tobytes()
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """How many shingles at least are in only one of two sets, by their parity maps."""
+    width = min(len(a), len(b))
+    folded = [np.bitwise_xor.reduce(np.frombuffer(p, np.uint8).reshape(-1, width), axis=0) for p in (a, b)]
+    return int(np.bitwise_count(folded[0] ^ folded[1]).sum())
+
+
 def _profile(docs: DataFrame, width: int) -> DataFrame:
-    """Set size of every row, the first equal document of its task, and shingles common in its batch."""
+    """Set size of every row, the first equal document of its task, and shingles common in its batch.
+
+    The first of equal documents also has the key and the parity map of their set.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple[int, int], int] = {}
@@ -55,15 +77,17 @@ def _profile(docs: DataFrame, width: int) -> DataFrame:
             common = [{"token": t, "n": c} for t, c in zip(tokens[often].view(np.int64).tolist(), counts[often].tolist())]
             keys = [(_set_key(s), len(s)) if len(s) and i is not None else None for i, s in sets]
             firsts = [seen.setdefault(k, i) if k else i for k, (i, _) in zip(keys, sets)]
+            new = [k is not None and f == i for k, f, (i, _) in zip(keys, firsts, sets)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array([len(s) for _, s in sets], pa.int64()),
                     pa.array(firsts, pa.int64()),
-                    pa.array([k[0] if k and f == i else None for k, f, (i, _) in zip(keys, firsts, sets)], pa.int64()),
+                    pa.array([k[0] if is_new else None for k, is_new in zip(keys, new)], pa.int64()),
+                    pa.array([_parities(s) if is_new else None for (_, s), is_new in zip(sets, new)], pa.binary()),
                     pa.array([common if r == 0 else None for r in range(len(sets))], pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int64())]))),
                 ],
-                names=["id", "n_shingles", "first", "copies_of", "common"],
+                names=["id", "n_shingles", "first", "copies_of", "parities", "common"],
             )
 
     return docs.mapInArrow(rows, _PROFILE)
@@ -113,8 +137,25 @@ def _could_link(n1: str, rest1: str, n2: str, rest2: str, percent: int) -> Colum
     )
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets reach the threshold."""
+def _close(pairs: DataFrame, profile: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of different sets that may reach the threshold by their parity maps."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, a, b = (batch.column(c).to_pylist() for c in ("sizes", "a_parities", "b_parities"))
+            keep = [(100 - percent) * n >= (100 + percent) * _least_difference(x, y) for n, x, y in zip(sizes, a, b)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    maps = profile.where("copies_of is not null")
+    for end in ("a", "b"):
+        own = maps.selectExpr(f"id as {end}", f"n_shingles as {end}_n", f"copies_of as {end}_key", f"parities as {end}_parities")
+        pairs = pairs.join(own, end)
+    different = pairs.where("a_key != b_key or a_n != b_n")
+    return different.selectExpr("a", "b", "a_n + b_n as sizes", "a_parities", "b_parities").mapInArrow(rows, "a bigint, b bigint")
+
+
+def _linked(pairs: DataFrame, profile: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of different sets whose whole shingle sets reach the threshold."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +167,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
                 names=["id", "tokens"],
             )
 
-    pairs = stored(pairs, "pairs")
+    pairs = stored(_close(pairs.distinct(), profile, percent).distinct(), "pairs")
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
     sets = only_ids(docs, ids, "id").mapInArrow(rows, "id bigint, tokens array<bigint>")
     left = sets.select(F.col("id").alias("a"), F.col("tokens").alias("a_tokens"))
@@ -140,7 +181,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
 def _nodes(profile: DataFrame) -> DataFrame:
     """(id, n_shingles, node, copies_of): equal documents of a task share a node, the smallest id of them."""
     smallest = profile.groupBy("first").agg(F.min("id").alias("node"))
-    return profile.drop("common").join(smallest, "first", "left").drop("first")
+    return profile.drop("common", "parities").join(smallest, "first", "left").drop("first")
 
 
 def _labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -184,7 +225,8 @@ def similar_texts(
     leads = ranked.groupBy("token").agg(F.max("top").alias("top"))
     leads = leads.selectExpr("token", "top.id as lead", "top.n as lead_n", "top.rest as lead_rest")
     near = index.join(leads, "token").where("id != lead").where(_could_link("n", "rest", "lead_n", "lead_rest", percent))
-    links = _linked(near.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct(), docs, width, percent)
+    proposed = near.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
+    links = _linked(proposed, profile, docs, width, percent)
     grouped = stored(_labels(nodes, links).select("id", F.col("component_id").alias("group")).distinct(), "groups")
 
     # Matrix: a row per token and group, with the bounds that its members allow.
@@ -203,5 +245,6 @@ def similar_texts(
     opened = members.selectExpr("token", "group as other", "id as partner", "n as partner_n", "rest as partner_rest")
     pairs = queries.select("token", "other", "id", "n", "rest").join(opened, ["token", "other"])
     pairs = pairs.where(_could_link("n", "rest", "partner_n", "partner_rest", percent))
-    more = _linked(pairs.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct(), docs, width, percent)
+    opened_pairs = pairs.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b"))
+    more = _linked(opened_pairs, profile, docs, width, percent)
     return _labels(nodes, links.union(more)).withColumnRenamed("id", id_column)
