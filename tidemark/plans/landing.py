@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import landing
 from tidemark.operators.specs import DATASET_ORDER
 from tidemark.plans.loads import Loads
+from tidemark.session import ensure_checkpoint_dir, work_dir
+from tidemark.sources.layers import write_gate_failures
 
 
 def late_landed_files(spark: SparkSession, root: str) -> DataFrame:
@@ -54,10 +56,18 @@ def rows_per_file(loads: Loads) -> DataFrame:
     )
 
 
-def daily_gate_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Gate status and message a run of each landed load alone would record."""
+def daily_gate_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Gate status and message of each landed load taken alone.
+
+    Loads that fail get their FAILED audit record under ``out`` (default: a fresh
+    work folder). Nothing is staged or rejected for them. Loads that pass get
+    their record from the run that validates them.
+    """
     loads = Loads(spark, root)
-    return landing.load_gates(loads.landed_files, rows_per_load(loads))
+    ensure_checkpoint_dir(spark)
+    gates = landing.load_gates(loads.landed_files, rows_per_load(loads)).checkpoint()
+    write_gate_failures(gates, out or work_dir(spark, "gates"))
+    return gates
 
 
 def registered_partitions(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.audit import AUDIT_SCHEMA
+from tidemark.operators.audit import AUDIT_SCHEMA, FAILED, Run
+from tidemark.operators.specs import SPECS
 from tidemark.operators.star import STAGING_SCHEMAS, staging_table
 
 SAVE_MODES = {
@@ -79,6 +80,39 @@ def write_audit(record: DataFrame, root: str, dataset: str, run_date: str) -> st
     return path
 
 
+def write_gate_failures(gates: DataFrame, root: str) -> None:
+    """Write the audit record of every FAILED load in ``gates`` (dataset, load_date, status, error_message).
+
+    Each record replaces the one of its own dataset and load date. The records
+    are written as lines of JSON, since a partition column leaves the files.
+    """
+    day = F.col("load_date").cast("string")
+    for dataset, spec in SPECS.items():
+        staging, rejected = (
+            F.concat(F.lit(f"{root.rstrip('/')}/{layer}/{dataset}/load_date="), day, F.lit("/"))
+            for layer in ("staging", "rejected")
+        )
+        values = {
+            "job_name": F.lit(spec.job_name),
+            "dataset": F.lit(dataset),
+            "load_date": day,
+            "run_timestamp": F.concat(day, F.lit("T00:00:00")),
+            "source_path": F.lit(Run(root, "", "").source_path(dataset)),
+            "staging_path": staging,
+            "rejected_path": rejected,
+            "total_rows": F.lit(0),
+            "valid_rows": F.lit(0),
+            "invalid_rows": F.lit(0),
+            "invalid_reason_summary": F.lit(""),
+            "status": F.col("status"),
+            "error_message": F.col("error_message"),
+        }
+        record = F.to_json(F.struct(*[values[c].alias(c) for c in AUDIT_SCHEMA.names])).alias("value")
+        failed = gates.where((F.col("dataset") == dataset) & (F.col("status") == FAILED)).select("load_date", record)
+        writer = failed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("load_date").text(f"{root.rstrip('/')}/audit/{dataset}")
+
+
 def read_audit(spark: SparkSession, root: str, dataset: str, run_date: str) -> DataFrame:
     """Read an audit record with the fixed 13-field schema; an absent message is NULL."""
     return spark.read.schema(AUDIT_SCHEMA).json(layer_dir(root, "audit", dataset, run_date))
