@@ -36,6 +36,20 @@ def test_documents_of_common_lines_only_are_depleted(spark):
     assert found == {**{i: (20, False) for i in range(12)}, 100: (0, True)}
 
 
+def test_one_of_many_near_copies_stays(spark):
+    # Made-up notices that differ in digits, case and spacing, or in one of their lines.
+    words = lambda name, n: " ".join(f"{name}{chr(97 + k)}" for k in range(n))
+    rows = [(10 + i, f"{words('notice', 12)} {i}\n{words('Ending' if i % 2 else 'ending', 9)}{' ' * (i % 3)} end", "a") for i in range(150)]
+    edited = [[words(f"part{chr(97 + k)}", 6) for k in range(20)] for _ in range(150)]
+    for i, lines in enumerate(edited):
+        lines[i % 20] = words(f"edit{chr(97 + i // 20)}{chr(97 + i % 20)}", 6)
+    rows += [(1000 + i, "\n".join(lines), "b") for i, lines in enumerate(edited)]
+    # The smallest id with the notice fails the base rules, so it can't keep the notice for the others.
+    rows += [(1, "\n".join([rows[0][1]] * 9), "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert sorted(r.doc_id for r in judge(docs).where("kept").collect()) == [10, 1000]
+
+
 def test_verdicts_and_odd_tables(spark):
     good = " ".join(f"word{i}" for i in range(30))
     rows = [(1, good, "a", 5), (1, good, "a", 5), (2, "too short", None, 5), (3, "again and again " * 9, "a", 5), (None, good, "a", 5)]

@@ -69,6 +69,34 @@ def _lines(docs: DataFrame, id_column: str, text_column: str, host_column: str)
     return keys.select("id", F.coalesce("host", F.lit("")).alias("host"), "text_key", F.xxhash64(normalised(F.col("line"))).alias("line"), words).where("words > 0")
 
 
+def _last_holders(held: DataFrame, verdicts: DataFrame, unfit: DataFrame, least_left: float) -> DataFrame:
+    """(id, words_left) of thin documents that stay, since without them their lines would be in no document that does.
+
+    The smallest id that holds an open line, one that no staying document has,
+    gets it back, and stays if it is no longer thin. Then the other lines are
+    looked at again, until those still open are too few to save any document.
+    """
+    enough = lambda words: F.col("words_left") + F.col(words) > least_left * F.col("n")
+    fit = stored(verdicts.join(unfit, "id", "left_anti"), "fit-documents")
+    thin = fit.where("thin").select("id", "n", "words_left")
+    saved = thin.select("id", "words_left").limit(0)
+    if thin.isEmpty():
+        return saved
+    safe = held.join(fit.where("not thin"), "id", "left_semi").select("line").distinct()
+    still_open = held.join(thin, "id").join(safe, "line", "left_anti")
+    while True:
+        hopeful = still_open.groupBy("id", "n", "words_left").agg(F.sum("words").alias("open")).where(enough("open"))
+        still_open = stored(still_open.join(hopeful.select("id"), "id", "left_semi"), "open-lines")
+        if still_open.isEmpty():
+            return saved
+        owners = still_open.groupBy("line").agg(F.min("id").alias("id"))
+        own = still_open.join(owners, ["line", "id"]).groupBy("id", "n", "words_left").agg(F.sum("words").alias("own"))
+        new = stored(own.where(enough("own")).select("id", (F.col("words_left") + F.col("own")).alias("words_left")), "last-holders")
+        saved = saved.union(new)
+        taken = still_open.join(new.select("id"), "id", "left_semi").select("line").distinct()
+        still_open = still_open.join(new.select("id"), "id", "left_anti").join(taken, "line", "left_anti")
+
+
 def line_verdicts(
     docs: DataFrame,
     most_documents: int = 100,
@@ -76,25 +104,36 @@ def line_verdicts(
     id_column: str = "doc_id",
     text_column: str = "text",
     host_column: str = "source",
+    unfit: DataFrame | None = None,
 ) -> DataFrame:
     """(id, words_left, depleted) of the documents that lose lines.
 
     A normalised line is removed where more than ``most_documents`` distinct
     texts of one host hold it, so exact copies of a text count once. A document
-    is depleted when no more than ``least_left`` of its words are left. A null
-    host is a host of its own with the empty one. Rows that repeat an id are
-    judged together; a null id is never judged. Documents that lose nothing have
-    no row.
+    is depleted when no more than ``least_left`` of its words are left. Where
+    all holders of some lines would be, as in a large group of near copies, the
+    smallest id keeps them, so that one document of the group stays. ``unfit``
+    has the ids of documents that go in any case and can't keep a line for others.
+
+    A null host is a host of its own with the empty one. Rows that repeat an id
+    are judged together; a null id is never judged. Documents that lose nothing
+    have no row.
     """
     lines = _lines(docs, id_column, text_column, host_column)
     frequent = lines.groupBy("host", "line").agg(F.countDistinct("text_key").alias("n")).where(F.col("n") > most_documents)
-    frequent = stored(frequent.select("host", "line", F.lit(True).alias("removed")), "frequent-lines")
-    lost = lines.join(frequent, ["host", "line"]).groupBy("id").agg(F.sum("words").alias("lost"))
-    lost = stored(lost.where("id is not null"), "lost-words")
+    frequent = stored(frequent.select("host", "line", F.xxhash64("host", "line").alias("key")), "frequent-lines")
+    held = lines.where("id is not null").join(frequent, ["host", "line"])
+    held = stored(held.select("id", F.col("key").alias("line"), "words"), "held-lines")
+    lost = held.groupBy("id").agg(F.sum("words").alias("lost"))
     sizes = docs.select(F.col(id_column).alias("id"), F.regexp_count(text_column, F.lit(WORD)).alias("n"))
     sizes = sizes.groupBy("id").agg(F.sum("n").alias("n"))
-    left = (F.col("n") - F.col("lost")).alias("words_left")
-    return lost.join(sizes, "id").select("id", left, (left <= least_left * F.col("n")).alias("depleted"))
+    left = F.col("n") - F.col("lost")
+    verdicts = lost.join(sizes, "id").select("id", "n", left.alias("words_left"), (left <= least_left * F.col("n")).alias("thin"))
+    verdicts = stored(verdicts, "line-verdicts")
+    unfit = verdicts.select("id").limit(0) if unfit is None else unfit
+    saved = _last_holders(held, verdicts, unfit, least_left).withColumnRenamed("words_left", "kept_words")
+    found = verdicts.join(saved, "id", "left").where("kept_words is null or kept_words < n")
+    return found.select("id", F.coalesce("kept_words", "words_left").alias("words_left"), (F.col("thin") & F.col("kept_words").isNull()).alias("depleted"))
 
 
 def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:
@@ -107,7 +146,8 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     # Stored, since a later filter pushed into the counting would split each text again for every word.
     counts = stored(text_counts(docs.select(id_column, text_column), text_column), "text-counts")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    depleted = line_verdicts(docs, id_column=id_column, text_column=text_column, host_column=host_column).where("depleted")
-    depleted = depleted.select(F.col("id").alias(id_column), "depleted")
+    unfit = counts.where(failed).select(F.col(id_column).alias("id"))
+    verdicts = line_verdicts(docs, id_column=id_column, text_column=text_column, host_column=host_column, unfit=unfit)
+    depleted = verdicts.where("depleted").select(F.col("id").alias(id_column), "depleted")
     judged = counts.withColumn("base_failed", failed).join(depleted, id_column, "left")
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("depleted").isNull()).drop("depleted")
