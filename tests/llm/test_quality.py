@@ -50,6 +50,17 @@ def test_one_of_many_near_copies_stays(spark):
     assert sorted(r.doc_id for r in judge(docs).where("kept").collect()) == [10, 1000]
 
 
+def test_verdicts_do_not_change_with_the_number_of_documents(spark):
+    # Made-up hosts: a tenth of the texts hold one line, a twenty-fifth another; two pages have nothing else.
+    for texts in (300, 1200):
+        own = [f"own{i}x " + " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}{k}" for k in "abcdef") for i in range(texts)]
+        rows = [(i, t + ("\nmenu and search" if i % 10 == 0 else "\nsee also" if i % 25 == 1 else ""), "a") for i, t in enumerate(own)]
+        rows += [(5000, "menu and search", "a"), (5001, "see also", "a")]
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+        found = line_verdicts(docs)
+        assert [r.id for r in found.where("depleted").collect()] == [5000] and found.count() == texts // 10 + 1
+
+
 def test_verdicts_and_odd_tables(spark):
     good = " ".join(f"word{i}" for i in range(30))
     rows = [(1, good, "a", 5), (1, good, "a", 5), (2, "too short", None, 5), (3, "again and again " * 9, "a", 5), (None, good, "a", 5)]

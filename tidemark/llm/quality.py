@@ -99,19 +99,21 @@ def _last_holders(held: DataFrame, verdicts: DataFrame, unfit: DataFrame, least_
 
 def line_verdicts(
     docs: DataFrame,
-    most_documents: int = 100,
+    most_documents: int = 10,
     least_left: float = 0.1,
     id_column: str = "doc_id",
     text_column: str = "text",
     host_column: str = "source",
     unfit: DataFrame | None = None,
+    most_share: float = 0.05,
 ) -> DataFrame:
     """(id, words_left, depleted) of the documents that lose lines.
 
-    A normalised line is removed where more than ``most_documents`` distinct
-    texts of one host hold it, so exact copies of a text count once. A document
-    is depleted when no more than ``least_left`` of its words are left. Where
-    all holders of some lines would be, as in a large group of near copies, the
+    A normalised line is removed where more than ``most_share`` of a host's
+    distinct texts hold it, and more than ``most_documents`` of them, which
+    decides for small hosts. Exact copies of a text count once. A document is
+    depleted when no more than ``least_left`` of its words are left. Where all
+    holders of some lines would be, as in a large group of near copies, the
     smallest id keeps them, so that one document of the group stays. ``unfit``
     has the ids of documents that go in any case and can't keep a line for others.
 
@@ -120,13 +122,22 @@ def line_verdicts(
     have no row.
     """
     lines = _lines(docs, id_column, text_column, host_column)
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    texts = docs.select(
+        F.col(id_column).alias("id"),
+        F.coalesce(host_column, F.lit("")).alias("host"),
+        F.xxhash64(text).alias("text_key"),
+        F.regexp_count(text, F.lit(WORD)).alias("n"),
+    )
+    texts = stored(texts, "text-sizes")
+    hosts = texts.groupBy("host").agg(F.countDistinct("text_key").alias("texts"))
     frequent = lines.groupBy("host", "line").agg(F.countDistinct("text_key").alias("n")).where(F.col("n") > most_documents)
+    frequent = frequent.join(hosts, "host").where(F.col("n") > most_share * F.col("texts"))
     frequent = stored(frequent.select("host", "line", F.xxhash64("host", "line").alias("key")), "frequent-lines")
     held = lines.where("id is not null").join(frequent, ["host", "line"])
     held = stored(held.select("id", F.col("key").alias("line"), "words"), "held-lines")
     lost = held.groupBy("id").agg(F.sum("words").alias("lost"))
-    sizes = docs.select(F.col(id_column).alias("id"), F.regexp_count(text_column, F.lit(WORD)).alias("n"))
-    sizes = sizes.groupBy("id").agg(F.sum("n").alias("n"))
+    sizes = texts.groupBy("id").agg(F.sum("n").alias("n"))
     left = F.col("n") - F.col("lost")
     verdicts = lost.join(sizes, "id").select("id", "n", left.alias("words_left"), (left <= least_left * F.col("n")).alias("thin"))
     verdicts = stored(verdicts, "line-verdicts")
