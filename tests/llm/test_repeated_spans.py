@@ -53,3 +53,18 @@ def test_copies_repeats_within_and_odd_rows(spark):
     assert run(spark, []) == []
     same = [(8, text, 1), (8, text, 1)]
     assert run(spark, same) == [(8, text)] * 2
+
+
+def test_a_passage_goes_whatever_text_leads_to_it(spark):
+    rng = random.Random(4)
+    words = lambda n: [f"{rng.choice('bcdfg')}{rng.randrange(10**6)}" for _ in range(n)]
+    plain, marked = words(60), prose(rng, 12, 9).split()
+    rows = []
+    for k, passage in enumerate((plain, marked)):
+        rows += [(100 * k + lead, " ".join(words(20 + lead) + passage + words(30)), 1) for lead in range(13)]
+    texts = dict(run(spark, rows))
+    for i, text, _ in rows:
+        passage, lead = (plain, marked)[i // 100], i % 100
+        left = texts[i].split()
+        assert left[: 20 + lead] == text.split()[: 20 + lead] and left[-30:] == text.split()[-30:]
+        assert lead == 0 and texts[i] == text or lead and len(left) - 50 - lead < len(passage) / 3

@@ -1,15 +1,17 @@
 """Removal of repeated passages by sliding spans of sentences.
 
-At every sentence a span of several consecutive sentences begins and another
-ends. All spans are hashed and counted across the corpus. A sentence goes if a
-repeated span covers it that isn't the first of its kind, by document id and
-then by place.
+Sentences are cut further after words chosen by their hash, so that a passage
+falls into the same parts wherever it stands. At every part a span of several
+consecutive parts begins and another ends. All spans are hashed and counted
+across the corpus. A part goes if a repeated span covers it that isn't the
+first of its kind, by document id and then by place.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import compress
 
 import pandas as pd
 import pyarrow as pa
@@ -21,47 +23,81 @@ from tidemark.llm.storage import stored
 
 LEAST_SENTENCES = 3
 LEAST_WORDS = 15
+ENOUGH_WORDS = 25
 LONGEST = 12
+CUT_EVERY = 5
 SENTENCE = re.compile(r"[^.!?。！？\n]*+[.!?。！？\n]++|[^.!?。！？\n]++")
-PART = re.compile(rf"(?:\s*+\S++){{1,{LONGEST}}}+\s*+|\s++")
+WORD = re.compile(r"\s*+\S++(?:\s++\Z)?|\s++")
+
+
+class _Cuts(dict):
+    """Whether a part ends with a word, by the word's hash; remembers up to a million words."""
+
+    def __missing__(self, word: str) -> bool:
+        if len(self) >= 1_000_000:
+            self.clear()
+        found = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) % CUT_EVERY == 0
+        return found
+
+
+_cuts = _Cuts()
+
+
+def _ends(words: list[str]) -> list[int]:
+    """Where the parts of a sentence end: after words chosen by their hash, and after ``LONGEST`` words without one.
+
+    Copies of a passage are thus cut at the same places whatever text leads to them.
+    """
+    ends = list(compress(range(1, len(words)), map(_cuts.__getitem__, words)))
+    ends.append(len(words))
+    if len(words) > LONGEST:
+        return [e for a, b in zip([0, *ends], ends) for e in (*range(a + LONGEST, b, LONGEST), b)]
+    return ends
 
 
 def sentences(text: str) -> list[str]:
-    """``text`` cut after final marks and line ends, and after every ``LONGEST`` words; joined, the parts give it back."""
-    found = SENTENCE.findall(text)
-    if any(s.count(" ") >= LONGEST for s in found):
-        return [p for s in found for p in (PART.findall(s) if s.count(" ") >= LONGEST else (s,))]
+    """``text`` cut after final marks and line ends, and within sentences by ``_ends``; joined, the parts give it back."""
+    found = []
+    for s in SENTENCE.findall(text):
+        ends, words = _ends(s.lower().split()), WORD.findall(s)
+        found += ["".join(words[a:b]) for a, b in zip([0, *ends], ends)] if len(ends) > 1 else [s]
     return found
 
 
 def spans(text: str) -> list[tuple[int, int, int]]:
-    """(first, last, hash): from and up to each sentence, the shortest span with enough sentences and words."""
-    words = [s.lower().split() for s in sentences(text)]
-    before = [0]
-    for w in words:
-        before.append(before[-1] + len(w))
+    """(first, last, hash): from and up to each part, the shortest span with enough words, or enough sentences and words."""
+    parts, before, begun, ended = [], [0], [], [0]
+    for k, s in enumerate(SENTENCE.findall(text)):
+        words = s.lower().split()
+        a, total, ends = 0, before[-1], _ends(words)
+        for b in ends:
+            parts.append(" ".join(words[a:b]))
+            a = b
+            before.append(total + b)
+        # How many sentences begin before each part, and end with it or before.
+        begun += [k] + [k + 1] * (len(ends) - 1)
+        ended += [k] * (len(ends) - 1) + [k + 1]
     found, end = {}, 0
-    for begin in range(len(words)):
-        end = max(end, begin + LEAST_SENTENCES)
-        while end < len(words) and before[end] - before[begin] < LEAST_WORDS:
+    for begin in range(len(parts)):
+        start, third = before[begin], begun[begin] + LEAST_SENTENCES
+        while end <= len(parts) and (n := before[end] - start) < ENOUGH_WORDS and (n < LEAST_WORDS or ended[end] < third):
             end += 1
-        if end > len(words) or before[end] - before[begin] < LEAST_WORDS:
+        if end > len(parts):
             break
         found[begin, end] = None
-    begin = len(words)
-    for end in range(len(words), 0, -1):
-        begin = min(begin, end - LEAST_SENTENCES)
-        while begin > 0 and before[end] - before[begin] < LEAST_WORDS:
+    begin = len(parts) - 1
+    for end in range(len(parts), 0, -1):
+        stop, third = before[end], ended[end] - LEAST_SENTENCES
+        while begin >= 0 and (n := stop - before[begin]) < ENOUGH_WORDS and (n < LEAST_WORDS or begun[begin] > third):
             begin -= 1
-        if begin < 0 or before[end] - before[begin] < LEAST_WORDS:
+        if begin < 0:
             break
         found[begin, end] = None
-    joined = [" ".join(w) for w in words]
-    return [(a, b - 1, xxhash.xxh3_64_intdigest(" ".join(joined[a:b])) - (1 << 63)) for a, b in found]
+    return [(a, b - 1, xxhash.xxh3_64_intdigest(" ".join(parts[a:b])) - (1 << 63)) for a, b in found]
 
 
 def remove(text: str, marks: list[dict]) -> str:
-    """``text`` without the sentences under repeated spans; ``own`` marks keep their first place."""
+    """``text`` without the parts under repeated spans; ``own`` marks keep their first place."""
     first: dict[int, int] = {}
     for m in marks:
         if m["own"]:
@@ -73,7 +109,9 @@ def remove(text: str, marks: list[dict]) -> str:
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with repeated passages taken out of the text column; all rows and columns stay.
 
-    A span has at least three sentences and 15 words, in any case and spacing.
+    A span has at least three whole sentences and 15 words, or 25 words anywhere,
+    in any case and spacing. Up to its first and last cut, a few words of a
+    passage that begins or ends within a sentence can stay.
     Of passages that several documents share, the smallest id keeps its copy; in
     that document the first place stays. A text that only repeats others becomes
     empty; null texts stay null. Rows that repeat an id count as one document.
