@@ -1,6 +1,6 @@
 """Ready-made runs of the corpus operators over the tables of one folder.
 
-Each function takes (spark, folder) and reads ``documents`` or ``pages`` there.
+Each function takes (spark, folder) and reads ``documents`` or ``embeddings`` there.
 """
 
 from __future__ import annotations
@@ -10,11 +10,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import licences, mixing, packing, quality, records, repeated_spans, sharding, similar_texts
+from tidemark.llm import (
+    divergence,
+    licences,
+    mixing,
+    packing,
+    pieces,
+    quality,
+    records,
+    repeated_spans,
+    sharding,
+    similar_texts,
+    whitening,
+)
 from tidemark.llm.storage import stored
 from tidemark.session import work_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 SHARD_BYTES = 32 << 20
 
 #: Phrases that name a licence outright; every place where one stands counts.
@@ -96,3 +109,34 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of each document; shards hold up to 32 MB of text."""
     return sharding.shards(documents(spark, folder), F.octet_length("text"), SHARD_BYTES, ["doc_id"], ["doc_id"])
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the first eight principal components of them all, each with variance 1."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    vectors = whitening.grid(vectors, "embedding")
+    fitted = whitening.fit(vectors, "embedding", components=8)
+    found = stored(whitening.whiten(vectors, "embedding", fitted).select("vec_id", "whitened"), "whitened")
+    error = whitening.identity_error(found, len(fitted.components))
+    found = found.select("vec_id", "whitened.deviation", F.posexplode("whitened.scores").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, fitted.explained.tolist())) if len(fitted.explained) else F.array(F.lit(0.0))
+    return found.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)
+    return pieces.piece_digests(documents(spark, folder), model).withColumnRenamed("id", "doc_id")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their word use, and the terms that mark each source."""
+    return divergence.source_divergence(documents(spark, folder))
