@@ -147,6 +147,26 @@ def load_gates(files: DataFrame, rows_per_load: DataFrame) -> DataFrame:
     )
 
 
+def day_end_gates(files: DataFrame, rows_per_file: DataFrame) -> DataFrame:
+    """:func:`load_gates` of runs that each see only what has landed by the end of their load date.
+
+    A run whose files all land later fails because its folder is missing.
+    ``rows_per_file`` has (dataset, source_file, rows).
+    """
+    seen = files.where(F.to_date("landed_at") <= F.col("load_date"))
+    rows = seen.join(rows_per_file, ["dataset", "source_file"]).groupBy("dataset", "load_date").agg(F.sum("rows").alias("rows"))
+    late = files.select("dataset", "load_date").distinct().join(seen, ["dataset", "load_date"], "left_anti")
+    folder = F.concat(F.lit("raw/"), F.col("dataset"), F.lit("/load_date="), F.col("load_date").cast("string"))
+    missing = late.select(
+        "dataset",
+        "load_date",
+        F.lit("FAILED").alias("status"),
+        F.concat(F.lit("Path does not exist: "), folder).alias("error_message"),
+        F.lit(0).cast("long").alias("total_rows"),
+    )
+    return load_gates(seen, rows).unionByName(missing)
+
+
 def registered_loads(files: DataFrame, rows_per_file: DataFrame) -> DataFrame:
     """Per (dataset, load_date) of the manifest: listed files and their raw rows.
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import landing
+from tidemark.operators.audit import FAILED
 from tidemark.operators.specs import DATASET_ORDER
 from tidemark.plans.loads import Loads
 from tidemark.session import ensure_checkpoint_dir, work_dir
-from tidemark.sources.layers import write_gate_failures
+from tidemark.sources.catalog import read_register, register_new_loads
+from tidemark.sources.layers import empty_layer, stored_dates, write_gate_failures
 
 
 def late_landed_files(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +72,46 @@ def daily_gate_audit(spark: SparkSession, root: str, out: str | None = None) ->
     return gates
 
 
-def registered_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed (dataset, load_date) with its listed files and their raw rows."""
+def failed_daily_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Runs that fail because, at the end of their load date, files are missing, lack a column or are empty.
+
+    All runs are judged in one pass, each by its own load's files that had landed
+    by then. Each failed run gets its FAILED audit record under ``out`` (default:
+    a fresh work folder), and rows that an earlier run of its date staged or
+    rejected there go.
+    """
+    loads, out = Loads(spark, root), out or work_dir(spark, "failed-runs")
+    ensure_checkpoint_dir(spark)
+    gates = landing.day_end_gates(loads.landed_files, rows_per_file(loads)).checkpoint()
+    write_gate_failures(gates, out)
+    failed = gates.where(F.col("status") == FAILED)
+    for layer in ("staging", "rejected"):
+        for dataset in DATASET_ORDER:
+            stored = stored_dates(spark, out, layer, dataset)
+            if stored:
+                again = failed.where((F.col("dataset") == dataset) & F.col("load_date").cast("string").isin(stored))
+                for row in again.select("load_date").collect():
+                    empty_layer(spark, out, layer, dataset, str(row["load_date"]))
+    return failed.select("dataset", "load_date", "status", "total_rows", "error_message")
+
+
+def registered_partitions(
+    spark: SparkSession, root: str, location: str | None = None, database: str = "default"
+) -> DataFrame:
+    """Register newly landed loads as partitions of one table per dataset, and list all registered loads.
+
+    The tables ``<database>.landed_<dataset>`` lie under ``location``, each load in
+    its own ``load_date=`` folder. A call adds the load dates that are not
+    registered yet, empty loads too, and leaves earlier ones as they are. Without a
+    ``location`` the tables begin anew in a fresh work folder. A call that stops
+    halfway is made good by the next one.
+    """
     loads = Loads(spark, root)
-    return landing.registered_loads(loads.landed_files, rows_per_file(loads))
+    fresh, location = location is None, location or work_dir(spark, "landed")
+    for dataset in DATASET_ORDER:
+        table = f"{database}.landed_{dataset}"
+        if fresh:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+        manifest = loads.landed_files.where(F.col("dataset") == dataset)
+        register_new_loads(spark, table, location, dataset, manifest, loads.raw(dataset))
+    return read_register(spark, location)

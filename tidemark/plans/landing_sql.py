@@ -85,3 +85,24 @@ SELECT f.dataset, f.load_date, CAST(count(*) AS BIGINT) AS file_count,
   CAST(coalesce(sum(p.n), 0) AS BIGINT) AS row_count
 FROM landed_files f LEFT JOIN per_file p ON f.dataset = p.dataset AND f.source_file = p.source_file
 GROUP BY f.dataset, f.load_date"""
+
+AUDIT_ON_FAILURE = f"""WITH {_FILES},
+seen AS (SELECT * FROM files WHERE CAST(landed_at AS DATE) <= load_date),
+req(dataset, pos, name) AS (VALUES {_REQUIRED_ROWS}),
+m AS (
+  SELECT s.dataset, s.load_date, r.pos, r.name, bool_or(NOT list_contains(s.names, r.name)) AS lacks
+  FROM seen s JOIN req r ON s.dataset = r.dataset GROUP BY ALL
+),
+lacking AS (
+  SELECT dataset, load_date, coalesce(list(name ORDER BY pos) FILTER (WHERE lacks), []::VARCHAR[]) AS missing
+  FROM m GROUP BY dataset, load_date
+),
+per_file AS ({_ROWS_PER_FILE}),
+filled AS (SELECT DISTINCT s.dataset, s.load_date FROM seen s JOIN per_file p ON s.dataset = p.dataset AND s.source_file = p.source_file)
+SELECT d.dataset, d.load_date, 'FAILED' AS status, CAST(0 AS BIGINT) AS total_rows,
+  CASE WHEN missing IS NULL THEN 'Path does not exist: raw/' || d.dataset || '/load_date=' || CAST(d.load_date AS VARCHAR)
+       WHEN len(missing) > 0 THEN {_message('missing')} ELSE 'Source file is empty' END AS error_message
+FROM (SELECT DISTINCT dataset, load_date FROM landed_files) d
+LEFT JOIN lacking l ON d.dataset = l.dataset AND d.load_date = l.load_date
+LEFT JOIN filled f ON d.dataset = f.dataset AND d.load_date = f.load_date
+WHERE missing IS NULL OR len(missing) > 0 OR f.dataset IS NULL"""

@@ -59,6 +59,7 @@ ORACLE_SQL = {
     "require_columns": landing_sql.REQUIRE_COLUMNS,
     "require_rows": landing_sql.REQUIRE_ROWS,
     "daily_gate_audit": landing_sql.DAILY_GATE_AUDIT,
+    "audit_on_failure": landing_sql.AUDIT_ON_FAILURE,
     "register_partitions": landing_sql.REGISTER_PARTITIONS,
     "column_profile": profiling_sql.COLUMN_PROFILE,
     "duplicate_keys_across_loads": profiling_sql.DUPLICATE_KEYS_ACROSS_LOADS,

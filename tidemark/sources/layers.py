@@ -60,6 +60,14 @@ def empty_layer(spark: SparkSession, root: str, layer: str, dataset: str, run_da
     write_layer(spark.createDataFrame([], schema), root, layer, dataset, run_date)
 
 
+def stored_dates(spark: SparkSession, root: str, layer: str, dataset: str) -> list[str]:
+    """Run dates that have a folder in the layer, as yyyy-MM-dd; one per run, so the list is short."""
+    folders = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{layer}/{dataset}")
+    files = folders.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folders)] if files.exists(folders) else []
+    return sorted(n.removeprefix("load_date=") for n in names if n.startswith("load_date="))
+
+
 def read_layer(
     spark: SparkSession,
     root: str,
