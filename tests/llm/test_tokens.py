@@ -32,7 +32,7 @@ def test_any_text(both, texts):
 
 def test_odd_texts_and_a_small_cache(both, monkeypatch):
     encoder, plain = both
-    monkeypatch.setattr(tokens, "CACHED_WORDS", 5)
+    monkeypatch.setattr(encoder.memory, "most", 5)
     monkeypatch.setattr(tokens, "CHUNK_CHARS", 10)
     texts = [None, "", " ", "\n", "a  b", "it's <|endoftext|> here", "x " * 500, "word\n\nnext line\n", "y" * 3000]
     assert [e.tolist() for e in encoder.encode(texts)] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]

@@ -77,7 +77,8 @@ def kept_terms(counts: DataFrame, least_documents: int) -> DataFrame:
     """(lang, term, count, block, place): terms in enough documents of a language, dealt to blocks and numbered there."""
     terms = counts.groupBy("lang", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
     terms = stored(terms.where(F.col("documents") >= least_documents).select("lang", "term", "count"), "kept-terms")
-    blocks = terms.groupBy("lang").agg(F.ceil(F.count("*") / TERMS_PER_BLOCK).cast("int").alias("blocks"))
+    # Stored, these few rows are broadcast, and no language's terms meet in one task.
+    blocks = stored(terms.groupBy("lang").agg(F.ceil(F.count("*") / TERMS_PER_BLOCK).cast("int").alias("blocks")), "term-blocks")
     dealt = terms.join(blocks, "lang").withColumn("block", F.pmod(F.xxhash64("term"), "blocks").cast("int"))
     # A block has about TERMS_PER_BLOCK terms, so its numbering is one small window.
     place = F.row_number().over(Window.partitionBy("lang", "block").orderBy("term")) - 1

@@ -14,7 +14,7 @@ import functools
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.word_table import Numbers, WordTable
+from tidemark.llm.word_table import WordMemory
 
 SPACE = "▁"
 #: Between these, no token crosses: a run of spaces begins a word, and a line end stands alone.
@@ -58,8 +58,7 @@ class PieceEncoder:
             self.endings.add_word(token, k)
         self.endings.make_automaton()
         self.pairs, self.fit = np.full(PAIR_SLOTS, NONE), np.zeros(PAIR_SLOTS, bool)
-        self.words = Numbers()
-        self.table = WordTable(np.dtype("<i4"))
+        self.memory = WordMemory(np.dtype("<i4"), WORDS_KEPT, self._learn)
 
     def _merges(self, token: str) -> tuple[list[tuple[float, str, str]], bool]:
         """How a token's characters merge on their own, and whether they end as the token.
@@ -153,31 +152,22 @@ class PieceEncoder:
         """Token ids of each text in turn; a null text is empty. Special pieces' names count as ordinary text."""
         chunk, size = [], 0
         for text in texts:
-            chunk.append(self.model.normalize(text or ""))
-            size += len(chunk[-1])
+            text = self.model.normalize(text or "")
+            chunk.append(WORDS.findall(text))
+            size += len(text)
             if size >= CHUNK_CHARS:
-                yield from self._encode_chunk(chunk)
+                yield from self.memory.encode(chunk)
                 chunk, size = [], 0
         if chunk:
-            yield from self._encode_chunk(chunk)
-
-    def _encode_chunk(self, texts: list[str]) -> Iterator[np.ndarray]:
-        if len(self.words) > WORDS_KEPT:
-            words = list(self.words)
-            self.words = Numbers((words[k], i) for i, k in enumerate(self.table.keep_frequent(WORDS_KEPT // 2)))
-        split = [WORDS.findall(t) for t in texts]
-        numbers = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), np.int64)
-        new = list(islice(self.words, len(self.table), None))
-        if new:
-            # The line end separates the words that are encoded together, so it is spelled out.
-            ids, sizes = self.encode_words([w if w != "\n" else "" for w in new])
-            if "\n" in new:
-                k = new.index("\n")
-                ids, sizes[k] = np.insert(ids, sizes[:k].sum(), self.bytes[10]), 1
-            self.table.extend(ids, sizes)
-        self.table.count(numbers)
-        ids, ends = self.table.gather(numbers), np.cumsum([len(words) for words in split])
-        yield from np.split(ids, np.append(0, np.cumsum(self.table.places[1, numbers]))[ends[:-1]])
+            yield from self.memory.encode(chunk)
+
+    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``encode_words`` for words of which one may be the line end, which separates the others there."""
+        ids, sizes = self.encode_words([w if w != "\n" else "" for w in words])
+        if "\n" in words:
+            k = words.index("\n")
+            ids, sizes[k] = np.insert(ids, sizes[:k].sum(), self.bytes[10]), 1
+        return ids, sizes
 
     def decode(self, ids: list[int]) -> str:
         return self.model.decode(ids)

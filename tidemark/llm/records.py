@@ -32,7 +32,7 @@ from tidemark.llm.tokens import Encoder
 HEAD, KEY, CRC = "<QI", "<qB", "<I"
 HEAD_BYTES, KEY_BYTES = struct.calcsize(HEAD), struct.calcsize(KEY)
 FRAME_BYTES = HEAD_BYTES + struct.calcsize(CRC) + 1
-TEXT_BYTES_PER_FILE = 32 << 20
+TEXT_BYTES_PER_FILE = 8 << 20
 
 
 def masked_crc(data: bytes) -> int:
@@ -100,6 +100,7 @@ def _index(spark: SparkSession, path: str) -> DataFrame:
     """Where each record lies: part, offset, length, and the token ids before it in all files."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # this worker may have written records before, and the files need the memory
         for batch in batches:
             for part, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data, at, tokens, found = memoryview(content.as_buffer()), 0, 0, []

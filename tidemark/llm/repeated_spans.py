@@ -10,9 +10,11 @@ first of its kind, by document id and then by place.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import compress
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -26,15 +28,19 @@ LEAST_WORDS = 15
 ENOUGH_WORDS = 25
 LONGEST = 12
 CUT_EVERY = 5
+WORDS_KEPT = 100_000
+SPANS_AT_ONCE = 50_000
+#: Bits per repeated span in the filter that spares others the join, and the most 64-bit words it may have.
+FILTER_BITS, FILTER_WORDS = 16, 1_000_000
 SENTENCE = re.compile(r"[^.!?。！？\n]*+[.!?。！？\n]++|[^.!?。！？\n]++")
 WORD = re.compile(r"\s*+\S++(?:\s++\Z)?|\s++")
 
 
 class _Cuts(dict):
-    """Whether a part ends with a word, by the word's hash; remembers up to a million words."""
+    """Whether a part ends with a word, by the word's hash; remembers up to ``WORDS_KEPT`` words."""
 
     def __missing__(self, word: str) -> bool:
-        if len(self) >= 1_000_000:
+        if len(self) >= WORDS_KEPT:
             self.clear()
         found = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) % CUT_EVERY == 0
         return found
@@ -106,6 +112,21 @@ def remove(text: str, marks: list[dict]) -> str:
     return "".join(s for k, s in enumerate(sentences(text)) if k not in gone) if gone else text
 
 
+def _possibly_repeated(found: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``found`` without most spans whose hash is not in ``repeated``; no other is lost.
+
+    Each repeated hash sets one bit of a table that is broadcast. Its size follows
+    the number of hashes up to ``FILTER_WORDS`` rows; beyond that it lets more spans
+    through to the join that decides.
+    """
+    words = min(1 + repeated.count() * FILTER_BITS // 64, FILTER_WORDS)
+    word = F.pmod("hash", F.lit(words))
+    bit = F.expr("shiftleft(1L, cast(pmod(xxhash64(hash), 64) as int))")
+    bits = repeated.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    kept = found.withColumn("word", word).join(F.broadcast(bits), "word")
+    return kept.where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with repeated passages taken out of the text column; all rows and columns stay.
 
@@ -119,10 +140,21 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [array("q") for _ in range(4)]
+
+        def taken() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.array(c)) for c in columns], names=["id", "first", "last", "hash"])
+
         for batch in batches:
-            found = [(key.as_py(), *s) for key, text in zip(*batch.columns) if text.is_valid for s in spans(text.as_py())]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["id", "first", "last", "hash"])
+            for key, text in zip(*batch.columns):
+                if text.is_valid and (found := spans(text.as_py())):
+                    columns[0].extend([key.as_py()] * len(found))
+                    for column, values in zip(columns[1:], zip(*found)):
+                        column.extend(values)
+                if len(columns[0]) >= SPANS_AT_ONCE:
+                    yield taken()
+                    columns = [array("q") for _ in range(4)]
+        yield taken()
 
     @F.pandas_udf("string")
     def cleaned(text: pd.Series, marks: pd.Series) -> pd.Series:
@@ -132,7 +164,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     found = stored(given.mapInArrow(rows, "id bigint, first bigint, last bigint, hash bigint"), "spans")
     repeated = found.groupBy("hash").agg(F.min("id").alias("owner"), F.count("*").alias("n")).where("n > 1")
     repeated = stored(repeated.select("hash", "owner"), "repeated-spans")
-    marks = found.join(repeated, "hash").select("id", F.struct("first", "last", "hash", (F.col("id") == F.col("owner")).alias("own")).alias("mark"))
+    marks = _possibly_repeated(found, repeated).join(repeated, "hash").select("id", F.struct("first", "last", "hash", (F.col("id") == F.col("owner")).alias("own")).alias("mark"))
     marks = marks.groupBy("id").agg(F.collect_list("mark").alias("_marks"))
     # Only documents with a mark that isn't the first of its kind change.
     several = F.size("_marks") > F.size(F.array_distinct(F.transform("_marks", lambda m: m["hash"])))

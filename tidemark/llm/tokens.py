@@ -2,39 +2,24 @@
 
 A byte-level tokenizer never merges across the white space between two words,
 so the ids of a text are those of its words in turn. Words repeat, and each is
-encoded once per worker while the bounded cache holds it.
+encoded once per worker while the bounded memory holds it; frequent words stay.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 120_000
+from tidemark.llm.word_table import WordMemory
+
+WORDS_KEPT = 400_000
 CHUNK_CHARS = 1_000_000
 #: White space as the tokenizer's own split pattern sees it, which leaves out U+001C to U+001F.
-_PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-_ODD = 0
-
-
-class _Rows(dict):
-    """Word to its row in the id table. An unseen word gets a row at once and is encoded with its chunk."""
-
-    def __init__(self, add: Callable[[str], int]):
-        self.add = add
-
-    def __missing__(self, word: str) -> int:
-        self[word] = row = self.add(word)
-        return row
-
-
-def _odd(word: str) -> bool:
-    """Whether a word shows that white space stands side by side here, which must be encoded together."""
-    return not word or word[0].isspace() or word[-1].isspace()
+_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|[^\S\x1c-\x1f]++")
 
 
 class Encoder:
@@ -55,38 +40,22 @@ class Encoder:
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_space[[i for t, i in vocabulary.items() if t.startswith("\u0120")]] = True
-        self._forget()
-
-    def _forget(self) -> None:
-        """Empty the cache; row ``_ODD`` of the table has no ids."""
-        self.ids, self.places = np.empty(0, self.dtype), np.zeros((2, 1), np.int64)
-        self.count, self.new_pieces, self.new_words = 1, [], []
-        self.pieces = _Rows(lambda piece: self._new(piece, self.new_pieces))
-        self.first = _Rows(lambda word: _ODD if _odd(word) else self.pieces[word])
-        self.spaced = _Rows(lambda word: _ODD if _odd(word) else self._new(word, self.new_words))
-
-    def _new(self, text: str, waiting: list[tuple[int, str]]) -> int:
-        waiting.append((self.count, text))
-        self.count += 1
-        return self.count - 1
+        self.memory = WordMemory(self.dtype, WORDS_KEPT, self._learn)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self) -> None:
-        """Encode the new rows. Words after a space are joined, and split where a token starts with one."""
-        pieces = self._encode([t for _, t in self.new_pieces])
-        words = self._encode(["".join(f" {w}" for _, w in self.new_words)])[0]
-        rows = np.array([r for r, _ in self.new_pieces + self.new_words], np.int64)
-        cuts = np.append(np.flatnonzero(self.after_space[words]), len(words))
-        sizes = np.concatenate((np.array([len(p) for p in pieces], np.int64), np.diff(cuts)))
-        grown = np.zeros((2, self.count), np.int64)
-        grown[:, : self.places.shape[1]] = self.places
-        grown[:, rows] = len(self.ids) + np.cumsum(sizes) - sizes, sizes
-        self.places = grown
-        self.ids = np.concatenate((self.ids, *pieces, words))
-        self.new_pieces.clear()
-        self.new_words.clear()
+    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Encode new words. Those after one space are joined, which is faster, and split where a token starts with one."""
+        plain = np.array([len(w) > 1 and w[0] == " " and not w[1].isspace() for w in words])
+        alone = self._encode([w for w, p in zip(words, plain) if not p])
+        joined = self._encode(["".join(w for w, p in zip(words, plain) if p)])[0]
+        cuts = np.append(np.flatnonzero(self.after_space[joined]), len(joined))
+        sizes, starts = np.zeros((2, len(words)), np.int64)
+        sizes[plain], starts[plain] = np.diff(cuts), cuts[:-1]
+        sizes[~plain] = [len(ids) for ids in alone]
+        starts[~plain] = len(joined) + np.cumsum(sizes[~plain]) - sizes[~plain]
+        return np.concatenate((joined, *alone)), sizes, starts
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text in turn; a null text is empty."""
@@ -97,29 +66,8 @@ class Encoder:
             if size >= CHUNK_CHARS:
                 yield from self._encode_chunk(chunk)
                 chunk, size = [], 0
-        yield from self._encode_chunk(chunk)
+        if chunk:
+            yield from self._encode_chunk(chunk)
 
     def _encode_chunk(self, texts: list[str]) -> Iterator[np.ndarray]:
-        if not self.by_word:
-            yield from self._encode(texts)
-            return
-        if self.count > CACHED_WORDS:
-            self._forget()
-        newline, spaced = self.pieces["\n"], self.spaced.__getitem__
-        texts_rows = []
-        for text in texts:
-            rows = []
-            for line in text.split("\n"):
-                words = line.split(" ")
-                rows.append(self.first[words[0]])
-                rows.extend(map(spaced, words[1:]))
-                rows.append(newline)
-            rows.pop()
-            if _ODD in rows:
-                rows = [self.pieces[p] for p in _PIECE.findall(text)]
-            texts_rows.append(np.array(rows, np.int64))
-        self._learn()
-        for rows in texts_rows:
-            starts, sizes = self.places[:, rows]
-            shift = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-            yield self.ids[shift + np.arange(len(shift))]
+        yield from self.memory.encode([_WORD.findall(t) for t in texts]) if self.by_word else self._encode(texts)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import chain, islice
+
 import numpy as np
 
 
@@ -22,10 +25,10 @@ class WordTable:
     def __len__(self) -> int:
         return len(self.uses)
 
-    def extend(self, ids: np.ndarray, sizes: np.ndarray) -> None:
-        """Add words in turn: their ids one after another, and how many each has."""
-        starts = len(self.ids) + np.cumsum(sizes) - sizes
-        self.places = np.concatenate((self.places, np.stack((starts, sizes))), axis=1)
+    def extend(self, ids: np.ndarray, sizes: np.ndarray, starts: np.ndarray | None = None) -> None:
+        """Add words: how many of ``ids`` each has, and where they start; by default one word after another."""
+        starts = np.cumsum(sizes) - sizes if starts is None else starts
+        self.places = np.concatenate((self.places, np.stack((len(self.ids) + starts, sizes))), axis=1)
         self.ids = np.concatenate((self.ids, ids.astype(self.ids.dtype)))
         self.uses = np.concatenate((self.uses, np.zeros(len(sizes), np.int64)))
 
@@ -46,3 +49,27 @@ class WordTable:
         self.extend(ids, sizes)
         self.uses[:] = uses
         return kept
+
+
+class WordMemory:
+    """Ids of texts that are cut into words. ``learn`` encodes words not held and gives the arguments of ``WordTable.extend``.
+
+    Beyond ``most`` words, the half used most is kept.
+    """
+
+    def __init__(self, dtype: np.dtype, most: int, learn: Callable[[list[str]], tuple[np.ndarray, ...]]):
+        self.words, self.table, self.most, self.learn = Numbers(), WordTable(dtype), most, learn
+
+    def encode(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
+        """The ids of each text in turn."""
+        if len(self.words) > self.most:
+            words = list(self.words)
+            self.words = Numbers((words[k], i) for i, k in enumerate(self.table.keep_frequent(self.most // 2)))
+        numbers = np.fromiter(map(self.words.__getitem__, chain.from_iterable(texts)), np.int64)
+        new = list(islice(self.words, len(self.table), None))
+        if new:
+            self.table.extend(*self.learn(new))
+        self.table.count(numbers)
+        starts = np.append(0, np.cumsum(self.table.places[1, numbers]))
+        ends = np.cumsum([len(words) for words in texts])
+        yield from np.split(self.table.gather(numbers), starts[ends[:-1]])
