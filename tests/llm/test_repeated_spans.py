@@ -5,13 +5,23 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tidemark.llm.repeated_spans import sentences, without_repeats
+from tidemark.llm.repeated_spans import parts, remove, spans, without_repeats
 
 
 @given(st.text(alphabet="ab .!?\n\t。", max_size=80))
-def test_sentences_rejoin(text):
-    assert "".join(sentences(text)) == text
-    assert "".join(sentences(text * 30)) == text * 30
+def test_parts_rejoin(text):
+    for text in (text, text * 30):
+        count = len(parts(text)[2])
+        gone = lambda first, last: {"first": first, "last": last, "hash": 1, "own": False}
+        # Each part alone is what stays when all others go.
+        alone = [remove(text, [gone(0, k - 1)] * (k > 0) + [gone(k + 1, count)]) for k in range(count)]
+        assert "".join(alone) == text
+
+
+def test_equal_words_have_equal_hashes_in_any_place_and_spacing():
+    passage = " ".join(f"w{k * k}" for k in range(90))
+    one, other = (set(spans(t)[2].tolist()) for t in ("Lead. " + passage, "Another lead in.\n\n" + passage.upper().replace(" ", "  ")))
+    assert len(one & other) > 0.8 * len(one)
 
 
 def prose(rng, n, longest=14):

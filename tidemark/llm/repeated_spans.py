@@ -9,10 +9,9 @@ first of its kind, by document id and then by place.
 
 from __future__ import annotations
 
+import functools
 import re
-from array import array
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -28,7 +27,8 @@ LEAST_WORDS = 15
 ENOUGH_WORDS = 25
 LONGEST = 12
 CUT_EVERY = 5
-WORDS_KEPT = 100_000
+WORDS_KEPT = 300_000
+BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 SPANS_AT_ONCE = 50_000
 #: Bits per repeated span in the filter that spares others the join, and the most 64-bit words it may have.
 FILTER_BITS, FILTER_WORDS = 16, 1_000_000
@@ -36,80 +36,107 @@ SENTENCE = re.compile(r"[^.!?。！？\n]*+[.!?。！？\n]++|[^.!?。！？\n]+
 WORD = re.compile(r"\s*+\S++(?:\s++\Z)?|\s++")
 
 
-class _Cuts(dict):
-    """Whether a part ends with a word, by the word's hash; remembers up to ``WORDS_KEPT`` words."""
+class _Hashes(dict):
+    """Hashes of words; remembers up to ``WORDS_KEPT`` of them."""
 
-    def __missing__(self, word: str) -> bool:
+    def __missing__(self, word: str) -> int:
         if len(self) >= WORDS_KEPT:
             self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) % CUT_EVERY == 0
+        found = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
         return found
 
 
-_cuts = _Cuts()
+_hashes = _Hashes()
 
 
-def _ends(words: list[str]) -> list[int]:
-    """Where the parts of a sentence end: after words chosen by their hash, and after ``LONGEST`` words without one.
+@functools.cache
+def _powers(base: int, bits: int) -> np.ndarray:
+    """The first ``2^bits`` powers of ``base`` modulo 2^64."""
+    found = np.full(1 << bits, base, np.uint64)
+    found[0] = 1
+    return np.cumprod(found)
 
-    Copies of a passage are thus cut at the same places whatever text leads to them.
+
+def parts(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Sentences of ``text``, hashes of its words, and per part the words up to its end and the number of its sentence.
+
+    Sentences end with final marks and lines. Within them, parts end after words
+    chosen by their hash, and after ``LONGEST`` words without one, so copies of a
+    passage are cut at the same places whatever text leads to them.
     """
-    ends = list(compress(range(1, len(words)), map(_cuts.__getitem__, words)))
-    ends.append(len(words))
-    if len(words) > LONGEST:
-        return [e for a, b in zip([0, *ends], ends) for e in (*range(a + LONGEST, b, LONGEST), b)]
-    return ends
-
-
-def sentences(text: str) -> list[str]:
-    """``text`` cut after final marks and line ends, and within sentences by ``_ends``; joined, the parts give it back."""
-    found = []
-    for s in SENTENCE.findall(text):
-        ends, words = _ends(s.lower().split()), WORD.findall(s)
-        found += ["".join(words[a:b]) for a, b in zip([0, *ends], ends)] if len(ends) > 1 else [s]
-    return found
-
-
-def spans(text: str) -> list[tuple[int, int, int]]:
-    """(first, last, hash): from and up to each part, the shortest span with enough words, or enough sentences and words."""
-    parts, before, begun, ended = [], [0], [], [0]
-    for k, s in enumerate(SENTENCE.findall(text)):
-        words = s.lower().split()
-        a, total, ends = 0, before[-1], _ends(words)
-        for b in ends:
-            parts.append(" ".join(words[a:b]))
-            a = b
-            before.append(total + b)
-        # How many sentences begin before each part, and end with it or before.
-        begun += [k] + [k + 1] * (len(ends) - 1)
-        ended += [k] * (len(ends) - 1) + [k + 1]
-    found, end = {}, 0
-    for begin in range(len(parts)):
-        start, third = before[begin], begun[begin] + LEAST_SENTENCES
-        while end <= len(parts) and (n := before[end] - start) < ENOUGH_WORDS and (n < LEAST_WORDS or ended[end] < third):
-            end += 1
-        if end > len(parts):
-            break
-        found[begin, end] = None
-    begin = len(parts) - 1
-    for end in range(len(parts), 0, -1):
-        stop, third = before[end], ended[end] - LEAST_SENTENCES
-        while begin >= 0 and (n := stop - before[begin]) < ENOUGH_WORDS and (n < LEAST_WORDS or begun[begin] > third):
-            begin -= 1
-        if begin < 0:
-            break
-        found[begin, end] = None
-    return [(a, b - 1, xxhash.xxh3_64_intdigest(" ".join(parts[a:b])) - (1 << 63)) for a, b in found]
+    sentences, words, ends = SENTENCE.findall(text), [], []
+    for s in sentences:
+        words += s.lower().split()
+        ends.append(len(words))
+    hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    last = np.array(ends, np.int64)
+    cut = hashes % np.uint64(CUT_EVERY) == 0
+    cut[last[last > 0] - 1] = False
+    inner = np.flatnonzero(cut) + 1
+    ends = np.concatenate((last, inner))
+    of = np.concatenate((np.arange(len(last)), np.searchsorted(last, inner)))
+    order = np.argsort(ends, kind="stable")
+    ends, of = ends[order], of[order]
+    before = np.append(0, ends[:-1])[: len(ends)]
+    more = np.maximum(ends - before - 1, 0) // LONGEST
+    if more.any():
+        step = np.arange(len(ends) + more.sum()) - np.repeat(np.cumsum(more + 1) - more - 1, more + 1) + 1
+        ends = np.minimum(np.repeat(before, more + 1) + step * LONGEST, np.repeat(ends, more + 1))
+        of = np.repeat(of, more + 1)
+    return sentences, hashes, ends, of
+
+
+def spans(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First part, last part and hash of: from and up to each part, the shortest span with enough words, or enough sentences and words."""
+    _, hashes, ends, of = parts(text)
+    n, before = len(ends), np.append(0, ends)
+    new = np.append(True, np.diff(of) > 0)[:n]  # parts that begin a sentence
+    # How many sentences begin before each part, and end by its end.
+    begun, ended = of + ~new, np.append(0, of + np.append(new[1:], True)[:n])
+    start, stop = before[:-1], before[1:]
+    to = np.minimum(
+        np.searchsorted(before, start + ENOUGH_WORDS),
+        np.maximum(np.searchsorted(before, start + LEAST_WORDS), np.searchsorted(ended, begun + LEAST_SENTENCES)),
+    )
+    since = np.maximum(
+        np.searchsorted(before, stop - ENOUGH_WORDS, "right"),
+        np.minimum(np.searchsorted(before, stop - LEAST_WORDS, "right"), np.searchsorted(begun, ended[1:] - LEAST_SENTENCES, "right")),
+    )
+    forward, backward = np.flatnonzero(to <= n), np.flatnonzero(since > 0)
+    first = np.concatenate((forward, since[backward] - 1))
+    last = np.concatenate((to[forward] - 1, backward))
+    first, last = np.divmod(np.unique(first * n + last), n) if n else (first, last)
+    # A span's hash is a polynomial of its words' hashes, taken from sums over the text.
+    bits = len(hashes).bit_length()
+    sums = np.append(np.uint64(0), np.cumsum(hashes * _powers(BASE, bits)[: len(hashes)], dtype=np.uint64))
+    found = (sums[ends[last]] - sums[before[first]]) * _powers(pow(BASE, -1, 1 << 64), bits)[before[first]]
+    return first, last, found.view(np.int64)
 
 
 def remove(text: str, marks: list[dict]) -> str:
     """``text`` without the parts under repeated spans; ``own`` marks keep their first place."""
-    first: dict[int, int] = {}
+    own: dict[int, int] = {}
     for m in marks:
         if m["own"]:
-            first[m["hash"]] = min(m["first"], first.get(m["hash"], m["first"]))
-    gone = {k for m in marks if first.get(m["hash"]) != m["first"] for k in range(m["first"], m["last"] + 1)}
-    return "".join(s for k, s in enumerate(sentences(text)) if k not in gone) if gone else text
+            own[m["hash"]] = min(m["first"], own.get(m["hash"], m["first"]))
+    if all(own.get(m["hash"]) == m["first"] for m in marks):
+        return text
+    sentences, _, ends, of = parts(text)
+    gone = np.zeros(len(ends), bool)
+    for m in marks:
+        if own.get(m["hash"]) != m["first"]:
+            gone[m["first"] : m["last"] + 1] = True
+    kept = []
+    firsts = np.searchsorted(of, np.arange(len(sentences) + 1)).tolist()
+    lost = np.append(0, np.cumsum(gone)).tolist()
+    for s, a, b in zip(sentences, firsts, firsts[1:]):
+        if lost[a] == lost[b]:
+            kept.append(s)
+        elif lost[b] - lost[a] < b - a:
+            words, start = WORD.findall(s), ends[a - 1] if a else 0
+            cuts = [0, *(ends[a:b] - start).tolist()]
+            kept += ["".join(words[i:j]) for i, j, g in zip(cuts, cuts[1:], gone[a:b]) if not g]
+    return "".join(kept)
 
 
 def _possibly_repeated(found: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -140,21 +167,22 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [array("q") for _ in range(4)]
+        found, held = [], 0
 
         def taken() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(np.array(c)) for c in columns], names=["id", "first", "last", "hash"])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["id", "first", "last", "hash"])
 
         for batch in batches:
             for key, text in zip(*batch.columns):
-                if text.is_valid and (found := spans(text.as_py())):
-                    columns[0].extend([key.as_py()] * len(found))
-                    for column, values in zip(columns[1:], zip(*found)):
-                        column.extend(values)
-                if len(columns[0]) >= SPANS_AT_ONCE:
+                if text.is_valid:
+                    places = spans(text.as_py())
+                    found.append((np.full(len(places[0]), key.as_py(), np.int64), *places))
+                    held += len(places[0])
+                if held >= SPANS_AT_ONCE:
                     yield taken()
-                    columns = [array("q") for _ in range(4)]
-        yield taken()
+                    found, held = [], 0
+        if found:
+            yield taken()
 
     @F.pandas_udf("string")
     def cleaned(text: pd.Series, marks: pd.Series) -> pd.Series:
@@ -170,4 +198,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     several = F.size("_marks") > F.size(F.array_distinct(F.transform("_marks", lambda m: m["hash"])))
     marks = stored(marks.where(several | F.exists("_marks", lambda m: ~m["own"])), "span-marks")
     joined = docs.join(marks.withColumnRenamed("id", "_id"), F.col(id_column) == F.col("_id"), "left")
-    return joined.withColumn(text_column, cleaned(text_column, "_marks")).select(*docs.columns)
+    # Python sees only the texts that change.
+    marked = F.col("_marks").isNotNull()
+    text = F.when(marked, cleaned(F.when(marked, F.col(text_column)), "_marks")).otherwise(F.col(text_column))
+    return joined.withColumn(text_column, text).select(*docs.columns)
