@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, folder), where ``docs`` is what the stage before
 kept, and returns documents with the same columns; the last returns sequences.
+Documents without an id go in the first stage, as the others tell documents apart
+by it. A null text counts as empty, and the quality rules reject it. Rows that
+repeat an id are one document to the rules and stay or go together.
 """
 
 from __future__ import annotations
