@@ -3,6 +3,7 @@
 from tidemark.plans import (
     audits_sql,
     backfill_sql,
+    cleaning_sql,
     landing_sql,
     profiling_sql,
     sales_sql,
@@ -60,6 +61,7 @@ ORACLE_SQL = {
     "require_rows": landing_sql.REQUIRE_ROWS,
     "daily_gate_audit": landing_sql.DAILY_GATE_AUDIT,
     "audit_on_failure": landing_sql.AUDIT_ON_FAILURE,
+    "revalidate_cleaned_rows": cleaning_sql.REVALIDATE_CLEANED_ROWS,
     "register_partitions": landing_sql.REGISTER_PARTITIONS,
     "column_profile": profiling_sql.COLUMN_PROFILE,
     "duplicate_keys_across_loads": profiling_sql.DUPLICATE_KEYS_ACROSS_LOADS,
