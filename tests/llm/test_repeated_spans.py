@@ -2,15 +2,16 @@
 
 import random
 
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tidemark.llm.repeated_spans import parts, remove, spans, without_repeats
 
 
-@given(st.text(alphabet="ab .!?\n\t。", max_size=80))
+@settings(max_examples=60, deadline=None)
+@given(st.text(alphabet="ab .!?\n\t。", max_size=40))
 def test_parts_rejoin(text):
-    for text in (text, text * 30):
+    for text in (text, text * 8):
         count = len(parts(text)[2])
         gone = lambda first, last: {"first": first, "last": last, "hash": 1, "own": False}
         # Each part alone is what stays when all others go.

@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 
 from tidemark.llm.word_table import WordMemory
 
-WORDS_KEPT = 400_000
-CHUNK_CHARS = 1_000_000
+WORDS_KEPT = 250_000
+CHUNK_CHARS = 500_000
 #: White space as the tokenizer's own split pattern sees it, which leaves out U+001C to U+001F.
 _WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|[^\S\x1c-\x1f]++")
 
