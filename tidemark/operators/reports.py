@@ -93,6 +93,13 @@ def daily_sales(fact: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def finite_daily_sales(fact: DataFrame) -> DataFrame:
+    """Sales per category and order date without NaN and infinite amounts; 0 where only those occur."""
+    finite = F.abs("sales_amount") < F.lit(float("inf"))  # NaN is above infinity
+    sales = F.coalesce(F.sum(F.when(finite, F.col("sales_amount"))), F.lit(0.0))
+    return fact.groupBy("category", "order_date").agg(sales.alias("sales"))
+
+
 def category_month_sales(fact: DataFrame) -> DataFrame:
     return fact.groupBy("category", "order_year", "order_month").agg(
         F.count(F.lit(1)).alias("items"), _total()

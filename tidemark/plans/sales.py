@@ -7,8 +7,9 @@ dimensions, the fact and the reports are lazy plans over the staged rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators import reports, star
+from tidemark.operators import forecast, reports, star
 from tidemark.plans.audits import latest_load_date
 from tidemark.plans.loads import Loads
 from tidemark.session import ensure_checkpoint_dir, work_dir
@@ -131,3 +132,19 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_retention(Loads(spark, root).fact)
+
+
+def forecast_category_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales per category for the next four weeks, and what the same method said about the last four.
+
+    The next weeks follow the latest order date in the fact. NaN and infinite
+    amounts are left out, and days without sales count as 0.
+    """
+    ensure_checkpoint_dir(spark)
+    daily = reports.finite_daily_sales(Loads(spark, root).fact).checkpoint()
+    first, last = daily.agg(F.min("order_date"), F.max("order_date")).first()
+    if last is None:
+        return daily.select("category", "order_date", F.col("sales").alias("actual_sales"), F.col("sales").alias("predicted_sales"))
+    series = forecast.daily_series(daily, "category", "order_date", "sales", first, last)
+    names = {"date": "order_date", "actual": "actual_sales", "predicted": "predicted_sales"}
+    return forecast.forecast(series, "category", last).withColumnsRenamed(names)
