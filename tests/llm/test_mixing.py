@@ -58,3 +58,9 @@ def test_mixed_documents_repeat_and_cut_texts(docs):
     aims = {r.source: r.target for r in mix(docs)[1].collect()}
     assert all(abs(words[s] - aims[s]) <= 1 for s in aims)
     assert mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_source_names_stay_whole(spark):
+    names = ['a "quoted" \\ name', "line\nbreak", "é\U0001f600", "", None]
+    docs = spark.createDataFrame([(i, "one two three", n) for i, n in enumerate(names)], "doc_id bigint, text string, source string")
+    assert {(r.id, r.source) for r in mix(docs)[1].collect()} == set(enumerate(names))

@@ -10,6 +10,7 @@ has starts again from its beginning.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
 
@@ -25,6 +26,15 @@ BLOCK_WORDS = 2048
 MOST_REPEATS = 3
 CELLS = 1024
 ROWS_PER_CELL = 200_000
+SOURCE_COLUMNS = {
+    "source_no": "int",
+    "source": "string",
+    "source_size": "bigint",
+    "target": "double",
+    "words": "bigint",
+    "low": "double",
+    "high": "double",
+}
 
 
 def cyclic_weight(position: int) -> float:
@@ -114,8 +124,10 @@ def mix(
         high = low + aim / total if total else low
         rows.append((number, r.source, r["size"], aim, round(aim), low, 1.0 if number == len(found) - 1 and total else high))
         low = high
-    schema = "source_no int, source string, source_size bigint, target double, words bigint, low double, high double"
-    sources = docs.sparkSession.createDataFrame(rows, schema)
+    fields = ", ".join(f"{name}: {kind}" for name, kind in SOURCE_COLUMNS.items())
+    # A list given to createDataFrame would start Python workers on the executors.
+    listed = F.from_json(F.lit(json.dumps([dict(zip(SOURCE_COLUMNS, r)) for r in rows])), f"array<struct<{fields}>>")
+    sources = docs.sparkSession.range(1).select(F.inline(listed))
     docs = docs.withColumnRenamed("source", "name").join(F.broadcast(sources) if len(rows) < 100_000 else sources, F.expr("name <=> source"))
     slots = _schedule(sources, total)
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import stored
+from tidemark.llm.worker_memory import give_back
 
 LEAST_SENTENCES = 3
 LEAST_WORDS = 15
@@ -183,13 +184,15 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     found, held = [], 0
         if found:
             yield taken()
-        _hashes.clear()  # the worker lives on, and later steps need its memory
+        _hashes.clear()
+        give_back()
 
     @F.pandas_udf("string")
     def cleaned(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for text, marks in batches:
             yield pd.Series([t if m is None or t is None else remove(t, m) for t, m in zip(text, marks)], dtype=object)
         _hashes.clear()
+        give_back()
 
     given = docs.select(F.col(id_column).cast("bigint"), text_column).where(f"`{id_column}` is not null")
     found = stored(given.mapInArrow(rows, "id bigint, first bigint, last bigint, hash bigint"), "spans")

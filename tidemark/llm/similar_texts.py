@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import components
 from tidemark.llm.shingles import shingle_set, word_hashes
 from tidemark.llm.storage import only_ids, stored
+from tidemark.llm.worker_memory import giving_back
 
 COMMON_TOKENS = 200_000
 _PROFILE = "id bigint, n_shingles bigint, first bigint, copies_of bigint, parities binary, common array<struct<token: bigint, n: bigint>>"
@@ -90,7 +91,7 @@ def _profile(docs: DataFrame, width: int) -> DataFrame:
                 names=["id", "n_shingles", "first", "copies_of", "parities", "common"],
             )
 
-    return docs.mapInArrow(rows, _PROFILE)
+    return docs.mapInArrow(giving_back(rows), _PROFILE)
 
 
 def _index_tokens(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -126,7 +127,7 @@ def _index_tokens(docs: DataFrame, common: np.ndarray, width: int, percent: int)
                 columns[0] = columns[0].view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "id", "n", "rest"])
 
-    return docs.mapInArrow(rows, "token bigint, id bigint, n int, rest int")
+    return docs.mapInArrow(giving_back(rows), "token bigint, id bigint, n int, rest int")
 
 
 def _could_link(n1: str, rest1: str, n2: str, rest2: str, percent: int) -> Column:
@@ -151,7 +152,7 @@ def _close(pairs: DataFrame, profile: DataFrame, percent: int) -> DataFrame:
         own = maps.selectExpr(f"id as {end}", f"n_shingles as {end}_n", f"copies_of as {end}_key", f"parities as {end}_parities")
         pairs = pairs.join(own, end)
     different = pairs.where("a_key != b_key or a_n != b_n")
-    return different.selectExpr("a", "b", "a_n + b_n as sizes", "a_parities", "b_parities").mapInArrow(rows, "a bigint, b bigint")
+    return different.selectExpr("a", "b", "a_n + b_n as sizes", "a_parities", "b_parities").mapInArrow(giving_back(rows), "a bigint, b bigint")
 
 
 def _linked(pairs: DataFrame, profile: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -169,7 +170,7 @@ def _linked(pairs: DataFrame, profile: DataFrame, docs: DataFrame, width: int, p
 
     pairs = stored(_close(pairs.distinct(), profile, percent).distinct(), "pairs")
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
-    sets = only_ids(docs, ids, "id").mapInArrow(rows, "id bigint, tokens array<bigint>")
+    sets = only_ids(docs, ids, "id").mapInArrow(giving_back(rows), "id bigint, tokens array<bigint>")
     left = sets.select(F.col("id").alias("a"), F.col("tokens").alias("a_tokens"))
     right = sets.select(F.col("id").alias("b"), F.col("tokens").alias("b_tokens"))
     shared = F.size(F.array_intersect("a_tokens", "b_tokens")).alias("shared")
