@@ -16,14 +16,16 @@ from tidemark.session import ensure_checkpoint_dir, work_dir
 from tidemark.sources.layers import declare_staging_table, materialize, write_layer
 
 
-def declared_staging(spark: SparkSession, root: str, dataset: str, out: str | None = None) -> DataFrame:
+def declared_staging(
+    spark: SparkSession, root: str, dataset: str, out: str | None = None, run_date: str | None = None
+) -> DataFrame:
     """Write ``dataset``'s staged rows for the run date and declare its table over them.
 
-    The run date is the newest item load date; ``out`` defaults to a fresh
-    folder under the checkpoint folder.
+    ``run_date`` defaults to the newest load date of the dataset, and ``out`` to
+    a fresh folder under the checkpoint folder.
     """
     loads = Loads(spark, root)
-    run_date = latest_load_date(loads)
+    run_date = run_date or latest_load_date(loads, dataset)
     out = out or work_dir(spark, "staging")
     write_layer(loads.staged(dataset), out, "staging", dataset, run_date)
     return declare_staging_table(spark, out, dataset, run_date)
