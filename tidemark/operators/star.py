@@ -53,8 +53,8 @@ STAGING_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
 }
 
 
-def staging_table(staged: DataFrame, dataset: str) -> DataFrame:
-    """Project staged rows onto the declared table schema of ``dataset`` by column name.
+def staging_table(staged: DataFrame, dataset: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project staged rows onto the declared table schema of ``dataset`` by column name, then ``keep``.
 
     Text price becomes ``decimal(10,0)``, rounded half away from zero; a value
     that does not fit, NaN and Infinity become NULL. Missing columns are NULL.
@@ -67,7 +67,7 @@ def staging_table(staged: DataFrame, dataset: str) -> DataFrame:
             cols.append(parse_whole_decimal(name).alias(name))
         else:
             cols.append(F.col(name).cast(sql_type).alias(name))
-    return staged.select(*cols)
+    return staged.select(*cols, *keep)
 
 
 def dim_products(products: DataFrame) -> DataFrame:
@@ -163,6 +163,11 @@ def fact_sales(
     spread = F.col("order_item_id")
     with_order = salted_equi_join(i, orders_full, "order_id", "inner", hot.get("order_id", {}), spread)
     joined = salted_equi_join(with_order, p, "product_id", "inner", hot.get("product_id", {}), spread)
+    return fact_columns(joined)
+
+
+def fact_columns(joined: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The fact's columns from items joined to their order, product, customer and store, then ``keep``."""
     return joined.select(
         "order_item_id",
         "order_id",
@@ -182,4 +187,5 @@ def fact_sales(
         "store_name",
         "store_region",
         "load_date",
+        *keep,
     )

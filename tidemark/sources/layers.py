@@ -158,6 +158,24 @@ def materialize(df: DataFrame, name: str, path: str, mode: str = "replace") -> D
     return df.sparkSession.table(name)
 
 
+def replace_tables(tables: dict[str, DataFrame], location: str) -> None:
+    """Store all ``tables`` under the new folder ``location``, then point their names there.
+
+    Names change only once every table is written, so a build that fails halfway
+    leaves the earlier tables as they were. Their files stay for running readers.
+    """
+    for name, df in tables.items():
+        df.write.parquet(f"{location}/{name}")
+    for name, df in tables.items():
+        spark, path = df.sparkSession, f"{location}/{name}"
+        if spark.catalog.tableExists(name) and spark.table(name).dtypes == df.dtypes:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.catalog.createTable(name, path, "parquet")
+
+
 def register_loads(
     spark: SparkSession, table: str, dataset_root: str, columns: list[str] | tuple[str, ...]
 ) -> DataFrame:
