@@ -179,3 +179,24 @@ def customer_retention(fact: DataFrame) -> DataFrame:
     counts = months.select("month", first).groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("customers"))
     size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
     return counts.withColumn("cohort_size", size).withColumn("retained_share", F.col("customers") / F.col("cohort_size"))
+
+
+def compare_list_prices(fact: DataFrame, prices: DataFrame, hot: dict) -> DataFrame:
+    """Each fact row's unit price against its product's list price in force on the order date.
+
+    ``prices`` has product_id, price and the arrival columns. The last price of a
+    load date counts, so a product has one list of at most one price per date,
+    and the fact is joined once, by product; ``hot`` products are split.
+    """
+    last = F.max_by("price", F.struct("source_file", "line_no")).alias("price")
+    dated = prices.groupBy("product_id", "load_date").agg(last)
+    lists = dated.groupBy("product_id").agg(F.collect_list(F.struct("load_date", "price")).alias("prices"))
+    sales = fact.select("order_item_id", "product_id", "order_date", "unit_price")
+    priced = salted_equi_join(sales, lists, "product_id", "left", hot, F.col("order_item_id"))
+    in_force = F.array_max(F.filter("prices", lambda p: p["load_date"] <= F.col("order_date")))
+    return priced.withColumn("listed", in_force).select(
+        *sales.columns,
+        F.col("listed.price").alias("list_price"),
+        F.col("listed.load_date").alias("list_price_date"),
+        (F.col("unit_price") / F.col("listed.price")).alias("price_ratio"),
+    )

@@ -55,6 +55,7 @@ ORACLE_SQL = {
     "daily_sales": sales_sql.DAILY_SALES,
     "category_month_sales": sales_sql.CATEGORY_MONTH_SALES,
     "order_basket_sizes": sales_sql.ORDER_BASKET_SIZES,
+    "compare_list_prices": sales_sql.COMPARE_LIST_PRICES,
     "late_landed_files": landing_sql.LATE_LANDED_FILES,
     "header_drift": landing_sql.HEADER_DRIFT,
     "require_columns": landing_sql.REQUIRE_COLUMNS,

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import forecast, reports, star
+from tidemark.operators.rules import parsed_col
+from tidemark.operators.specs import ARRIVAL_COLUMNS, SPECS
+from tidemark.operators.validate import with_parsed
 from tidemark.plans.audits import latest_load_date
 from tidemark.plans.loads import Loads
 from tidemark.session import ensure_checkpoint_dir, work_dir
@@ -136,6 +139,18 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_retention(Loads(spark, root).fact)
 
 
+def compare_list_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Discounts and overcharges: each sale's unit price against the list price of its order date.
+
+    List prices are the finite, positive prices of all raw product rows, re-sent ones included.
+    """
+    loads = Loads(spark, root)
+    price = F.col(parsed_col("price"))
+    prices = with_parsed(loads.raw("products"), SPECS["products"]).where((price > 0) & (price < float("inf")))
+    prices = prices.select("product_id", price.alias("price"), *ARRIVAL_COLUMNS)
+    return reports.compare_list_prices(loads.fact, prices, loads.hot("order_items").get("product_id", {}))
+
+
 def forecast_category_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily sales per category for the next four weeks, and what the same method said about the last four.
 

@@ -52,3 +52,10 @@ FROM fact_sales GROUP BY category, order_year, order_month"""
 ORDER_BASKET_SIZES = WITH_FACT + """SELECT items_per_order, CAST(count(*) AS BIGINT) AS orders
 FROM (SELECT order_id, CAST(count(*) AS BIGINT) AS items_per_order FROM fact_sales GROUP BY order_id)
 GROUP BY items_per_order"""
+COMPARE_LIST_PRICES = WITH_FACT + """, prices AS (
+  SELECT product_id, load_date, parsed_price FROM checked_products WHERE parsed_price > 0 AND isfinite(parsed_price)
+  QUALIFY row_number() OVER (PARTITION BY product_id, load_date ORDER BY source_file DESC, line_no DESC) = 1
+)
+SELECT f.order_item_id, f.product_id, f.order_date, f.unit_price, p.parsed_price AS list_price,
+  p.load_date AS list_price_date, f.unit_price / p.parsed_price AS price_ratio
+FROM fact_sales f ASOF LEFT JOIN prices p ON f.product_id = p.product_id AND f.order_date >= p.load_date"""
