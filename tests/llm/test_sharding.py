@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tidemark.llm.sharding import shards, write_shards
+from tidemark.llm.sharding import read_shards, shards, write_shards
 
 
 def check(rows, limit):
@@ -37,9 +37,20 @@ def test_one_shard_no_rows_and_equal_rows(spark):
 
 
 def test_written_shards_read_back(spark, scratch):
-    df = spark.range(500).withColumn("text", F.repeat(F.lit("x"), (F.col("id") % 40).cast("int")))
+    # Null and repeated ids, a null text and a column that is already named shard.
+    df = spark.range(500).withColumn("text", F.repeat(F.lit("x"), (F.col("id") % 40).cast("int"))).withColumn("shard", F.lit(1))
+    df = df.union(spark.createDataFrame([(None, "y", 1), (None, "z", 1), (7, "y", 1), (501, None, 1)], "id bigint, text string, shard int"))
     assigned = shards(df, F.length("text"), 1000, ["id"], ["id"])
     write_shards(df, assigned, ["id"], f"{scratch}/shards")
-    back = spark.read.parquet(f"{scratch}/shards")
-    assert back.select("id", "text").exceptAll(df).isEmpty() and back.count() == 500
+    back = read_shards(spark, f"{scratch}/shards", df.schema)
+    key = lambda r: (r.id or -1, r.text or "")
+    assert sorted(map(key, back.collect())) == sorted(map(key, df.collect()))
+    placed = {(r.id, r.shard) for r in assigned.collect()}
+    assert {(r.id, r.shard) for r in back.collect()} == placed and len({s for _, s in placed}) > 8
     assert back.groupBy("shard").agg(F.sum(F.length("text")).alias("n")).where("n > 1000").isEmpty()
+
+
+def test_no_rows_write_no_shards(spark, scratch):
+    df = spark.createDataFrame([], "id bigint, text string")
+    write_shards(df, shards(df, F.length("text"), 10, ["id"], ["id"]), ["id"], f"{scratch}/shards")
+    assert read_shards(spark, f"{scratch}/shards", df.schema).count() == 0

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.llm.storage import stored
 
@@ -61,6 +62,19 @@ def shards(df: DataFrame, size: Column, limit: int, key: list[str], row: list[st
 
 
 def write_shards(df: DataFrame, assigned: DataFrame, on: list[str], path: str) -> None:
-    """Write ``df`` to one folder ``shard=<bits>`` per shard, by the result of ``shards``; a shard is one task's work."""
-    placed = df.join(assigned.select(*on, F.concat(F.lit("b"), "shard").alias("shard")), on)
+    """Write ``df`` to one folder ``shard=b<bits>`` per shard, by the result of ``shards``; a shard is one task's work.
+
+    ``on`` names the key and row columns that ``shards`` had. Rows equal in them
+    share a shard, nulls included. A column named ``shard`` is replaced.
+    """
+    found = assigned.select(*[F.col(c).alias(f"_on_{c}") for c in on], F.concat(F.lit("b"), "shard").alias("shard")).distinct()
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_on_{c}")) for c in on])
+    placed = df.drop("shard").join(found, same).drop(*[f"_on_{c}" for c in on])
     placed.repartition("shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of written shards with ``shard`` as in ``shards``; ``schema`` is that of the rows that were written."""
+    fields = [f for f in schema.fields if f.name.lower() != "shard"]
+    rows = spark.read.schema(StructType([*fields, StructField("shard", StringType())])).parquet(path)
+    return rows.withColumn("shard", F.expr("substring(shard, 2)"))
