@@ -10,7 +10,7 @@ from tidemark.llm.sharding import read_shards, shards, write_shards
 def check(rows, limit):
     sizes = Counter()
     for r in rows:
-        sizes[r.shard] += r["size"]
+        sizes[r.shard] += r.n or 0
     for shard, size in sizes.items():
         assert size <= limit or sum(r.shard == shard for r in rows) == 1
         assert not any(other != shard and other.startswith(shard) for other in sizes)
@@ -41,7 +41,7 @@ def test_written_shards_read_back(spark, scratch):
     df = spark.range(500).withColumn("text", F.repeat(F.lit("x"), (F.col("id") % 40).cast("int"))).withColumn("shard", F.lit(1))
     df = df.union(spark.createDataFrame([(None, "y", 1), (None, "z", 1), (7, "y", 1), (501, None, 1)], "id bigint, text string, shard int"))
     assigned = shards(df, F.length("text"), 1000, ["id"], ["id"])
-    write_shards(df, assigned, ["id"], f"{scratch}/shards")
+    write_shards(assigned, f"{scratch}/shards")
     back = read_shards(spark, f"{scratch}/shards", df.schema)
     key = lambda r: (r.id or -1, r.text or "")
     assert sorted(map(key, back.collect())) == sorted(map(key, df.collect()))
@@ -52,5 +52,5 @@ def test_written_shards_read_back(spark, scratch):
 
 def test_no_rows_write_no_shards(spark, scratch):
     df = spark.createDataFrame([], "id bigint, text string")
-    write_shards(df, shards(df, F.length("text"), 10, ["id"], ["id"]), ["id"], f"{scratch}/shards")
+    write_shards(shards(df, F.length("text"), 10, ["id"], ["id"]), f"{scratch}/shards")
     assert read_shards(spark, f"{scratch}/shards", df.schema).count() == 0

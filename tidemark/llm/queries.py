@@ -110,7 +110,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to shards of up to 32 MB of text, and list what each shard's files hold."""
     docs, path = documents(spark, folder), f"{work_dir(spark, 'shards')}/documents"
     size = F.octet_length("text")
-    sharding.write_shards(docs, sharding.shards(docs, size, SHARD_BYTES, ["doc_id"], ["doc_id"]), ["doc_id"], path)
+    sharding.write_shards(sharding.shards(docs, size, SHARD_BYTES, ["doc_id"], ["doc_id"]), path)
     written = sharding.read_shards(spark, path, docs.schema)
     return written.select("doc_id", F.coalesce(size, F.lit(0)).cast("bigint").alias("size"), "shard")
 
