@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import not_blank
 from tidemark.operators.audit import SUCCESS
 from tidemark.operators.rules import parsed_col
 from tidemark.operators.sequence import in_sequence
-from tidemark.operators.validate import REASON
+from tidemark.operators.specs import ARRIVAL_COLUMNS
+from tidemark.operators.validate import REASON, passes_local, with_parsed
 from tidemark.plans.loads import Loads
 from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources.tables import read_table
@@ -73,14 +75,26 @@ def staged_customer_versions(spark: SparkSession, root: str) -> DataFrame:
 def missed_item_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Reported items whose last re-sent version has another quantity or price, and what it would change."""
     loads = Loads(spark, root)
+    spec = loads.spec("order_items")
+    arrival = F.struct(*ARRIVAL_COLUMNS)
     version = F.struct(
         "load_date", F.col(parsed_col("quantity")).alias("quantity"), F.col(parsed_col("unit_price")).alias("unit_price")
     )
-    resent = loads.checked("order_items").where(F.col(REASON) == "duplicate order_item_id")
-    latest = resent.groupBy("order_item_id").agg(
-        F.max_by(version, F.struct("load_date", "source_file", "line_no")).alias("latest")
+    rows = with_parsed(loads.raw("order_items").where(not_blank(spec.key)), spec)
+    passes = passes_local(spec)
+    # The first row of a key is staged or rejected for itself; all later ones that pass the rules before are duplicates.
+    first = F.struct(
+        arrival.alias("arrival"), passes.alias("passes"), "order_id", "product_id",
+        F.col(parsed_col("quantity")).alias("quantity"), F.col(parsed_col("unit_price")).alias("unit_price"),
     )
-    fact = loads.fact.select("order_item_id", "quantity", "unit_price", "sales_amount")
+    last = F.max(F.when(passes, F.struct(arrival.alias("arrival"), version.alias("version"))))
+    items = rows.groupBy(spec.key).agg(F.min(first).alias("first"), last.alias("last"))
+    ensure_checkpoint_dir(spark)
+    resent = items.where(F.col("first.passes") & (F.col("last.arrival") > F.col("first.arrival"))).checkpoint()
+    fact = loads.fact_of(
+        resent.select(spec.key, "first.order_id", "first.product_id", "first.quantity", "first.unit_price", "first.arrival.load_date")
+    )
+    latest = resent.select(spec.key, F.col("last.version").alias("latest"))
     same = (F.col("quantity") == F.col("latest.quantity")) & (F.col("unit_price") == F.col("latest.unit_price"))
     change = F.col("latest.quantity") * F.col("latest.unit_price") - F.col("sales_amount")
     return fact.join(latest, "order_item_id").where(~same).select(
