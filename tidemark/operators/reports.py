@@ -55,22 +55,12 @@ def top_customers(fact: DataFrame, limit: int = 100) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-def sales_by_status(fact: DataFrame, orders: DataFrame, hot: dict | None = None) -> DataFrame:
-    """Fact sales per staged order status; status text is exact, NULL and '' are groups.
-
-    Staged order ids are unique, so the join adds one status per fact row;
-    ``hot`` order ids are salted across tasks.
-    """
-    status = orders.select("order_id", "status")
-    lines = fact.select("order_id", "order_item_id", "sales_amount")
-    return (
-        salted_equi_join(lines, status, "order_id", "inner", hot or {}, F.col("order_item_id"))
-        .groupBy("status")
-        .agg(
-            F.count(F.lit(1)).alias("items"),
-            F.countDistinct("order_id").alias("orders"),
-            _total(),
-        )
+def sales_by_status(fact: DataFrame) -> DataFrame:
+    """Sales per order status, which ``fact`` has beside its own columns; status text is exact, NULL and '' are groups."""
+    return fact.groupBy("status").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.countDistinct("order_id").alias("orders"),
+        _total(),
     )
 
 
