@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import not_blank
-from tidemark.operators.rules import REFERENCE, UNIQUE
+from tidemark.operators.rules import REFERENCE
 from tidemark.operators.specs import DATASET_ORDER, SPECS
-from tidemark.operators.skew import hot_keys_by_column, salted_join
-from tidemark.operators.validate import COPY, mark_duplicates, with_arrival, with_parsed
+from tidemark.operators.skew import salted_join
+from tidemark.operators.validate import valid_rows
 from tidemark.plans.loads import Loads
 
 
@@ -32,38 +32,23 @@ def _parent_first_dates(parent: DataFrame, key: str, alias: str) -> DataFrame:
 
 
 def valid_from(loads: Loads, dataset: str) -> DataFrame:
-    """(load_date, valid_from) per raw row; valid_from is NULL when never valid."""
+    """(valid_from) of every raw row that is ever valid."""
     spec = SPECS[dataset]
-    out = with_parsed(with_arrival(loads.raw(dataset)), spec)
-    ref_dates = []
-    raw = loads.raw(dataset)
-    joined = [r.column for r in spec.rules if r.kind in (UNIQUE, REFERENCE)]
-    hot_by_column = hot_keys_by_column(raw, joined)
-    for i, rule in enumerate(spec.rules):
-        hot = hot_by_column.get(rule.column, {})
-        if rule.kind == UNIQUE:
-            out = mark_duplicates(out, rule.column, hot)
-        elif rule.kind == REFERENCE:
-            alias = f"__tm_from_{i}"
-            firsts = _parent_first_dates(loads.raw(rule.parent), rule.parent_key, alias)
-            out = salted_join(out, firsts, rule.column, f"{alias}_key", "left", hot, F.col(COPY))
-            ref_dates.append(F.col(alias))
-    local_fail = F.lit(False)
-    for rule in spec.rules:
-        if rule.kind != REFERENCE:
-            local_fail = local_fail | rule.fails()
-    parents_known = F.lit(True)
-    for d in ref_dates:
-        parents_known = parents_known & d.isNotNull()
-    start = F.greatest(F.col("load_date"), *ref_dates) if ref_dates else F.col("load_date")
-    return out.select("load_date", F.when(~local_fail & parents_known, start).alias("valid_from"))
+    out = valid_rows(loads.raw(dataset), spec)
+    hot = loads.hot(dataset) if spec.parents else {}
+    starts = []
+    for i, rule in enumerate(r for r in spec.rules if r.kind == REFERENCE):
+        alias = f"__tm_from_{i}"
+        firsts = _parent_first_dates(loads.raw(rule.parent), rule.parent_key, alias)
+        out = salted_join(out, firsts, rule.column, f"{alias}_key", "inner", hot.get(rule.column, {}), F.col(spec.key))
+        starts.append(F.col(alias))
+    return out.select((F.greatest("load_date", *starts) if starts else F.col("load_date")).alias("valid_from"))
 
 
 def backfill_counts(loads: Loads, dataset: str) -> DataFrame:
     """(run_date, total_rows, valid_rows, invalid_rows) for every load date of ``dataset``."""
-    rows = valid_from(loads, dataset)
-    arrivals = rows.select(F.col("load_date").alias("date"), F.lit(1).alias("t"), F.lit(0).alias("v"))
-    validity = rows.where(F.col("valid_from").isNotNull()).select(
+    arrivals = loads.raw(dataset).select(F.col("load_date").alias("date"), F.lit(1).alias("t"), F.lit(0).alias("v"))
+    validity = valid_from(loads, dataset).select(
         F.col("valid_from").alias("date"), F.lit(0).alias("t"), F.lit(1).alias("v")
     )
     per_date = arrivals.unionByName(validity).groupBy("date").agg(
