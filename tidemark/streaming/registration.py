@@ -10,10 +10,14 @@ whole (small) result table: one row per landed load.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.streaming.items import freeze
+
 
 def registration_counts(manifest: DataFrame, rows_per_file: DataFrame) -> DataFrame:
     """Per (dataset, load_date): files listed so far and their raw rows."""
@@ -35,7 +39,12 @@ def start_registration(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep ``table_path`` equal to the registration of every file landed so far."""
+    """Keep ``table_path`` equal to the registration of every file landed so far.
+
+    Every batch reads ``rows_per_file``, so it is stored beside the checkpoint at
+    each start and never counted again.
+    """
+    rows_per_file = freeze(rows_per_file, f"{checkpoint.rstrip('/')}-rows/{uuid.uuid4().hex[:12]}")
 
     def publish(result: DataFrame, batch_id: int) -> None:
         result.write.mode("overwrite").parquet(table_path)
