@@ -77,3 +77,19 @@ def test_registration_stream_updates_rows_per_load(spark, scratch):
     start_registration(manifest, rows, table, os.path.join(scratch, "ckpt")).awaitTermination()
     got = sorted((r.load_date.isoformat(), r.file_count, r.row_count) for r in spark.read.parquet(table).collect())
     assert got == [("2026-01-01", 2, 5), ("2026-01-02", 1, 0)]
+
+
+def test_resent_items_leave_earlier_dates_alone(spark, scratch):
+    parents = {
+        "orders": raw_frame(spark, "orders", [("O1", "C", "S", "2026-01-01", None)]),
+        "products": raw_frame(spark, "products", [("P1", "", "", "1")]),
+    }
+    schema = raw_frame(spark, "order_items", []).schema
+    sink = ItemValidationSink(os.path.join(scratch, "state"), os.path.join(scratch, "out"), parents)
+    written = []
+    for number, day in enumerate(("2026-01-01", "2026-01-02")):
+        rows = item_rows(day, f"raw/order_items/load_date={day}/a.csv", [("I1", "O1", "P1", "1", "2.0")])
+        sink(spark.createDataFrame(rows, schema), number)
+        written.append(sorted(os.listdir(os.path.join(scratch, "out", "outcomes", "load_date=2026-01-01"))))
+    assert written[0] == written[1]
+    assert (staged_items(spark, sink.out_root).count(), rejected_items(spark, sink.out_root).count()) == (1, 1)
