@@ -1,7 +1,8 @@
 # Every row, name and key below is made up for these tests.
 from tests.helpers import raw_frame
-from tidemark.operators.specs import DATASET_ORDER
-from tidemark.plans.cleaning import clean, revalidated_cleaned_rows
+from tidemark.operators.specs import DATASET_ORDER, SPECS
+from tidemark.plans.cleaning import CleanedLoads, _judged_twice, clean, judged_before_and_after, revalidated_cleaned_rows
+from tidemark.plans.loads import Loads
 
 ROWS = {
     "customers": [("C1", "Ann", "X", "Y", "2026-01-01"), ("c1 ", "Ann", "X", "Y", "2026-01-01"), ("C2", "\t", "X", "Y", " 2026-01-01\r")],
@@ -30,3 +31,29 @@ def test_cleaning_twice_is_cleaning_once(spark, data_dir):
     for dataset in DATASET_ORDER:
         once = clean(spark.read.parquet(f"{data_dir}/odd/raw_{dataset}.parquet"), dataset)
         assert once.exceptAll(clean(once, dataset)).isEmpty()
+
+
+def _both_ways(spark, root, dataset):
+    loads, cleaned = Loads(spark, root), CleanedLoads(spark, root)
+    parents = {p: loads.raw(p) for p in SPECS[dataset].parents}
+    return judged_before_and_after(loads.raw(dataset), SPECS[dataset], parents, {}), _judged_twice(loads, cleaned, dataset)
+
+
+def test_one_pass_equals_two_full_checks(spark, scratch, data_dir):
+    rows = {
+        **ROWS,
+        "customers": [(k, "Ann", "X", "Y", "2026-01-01") for k in ("\t", "\t", " ", None, "c1", "C1", "c1", "C2 ")],
+        "orders": [(f"O{i}", k, "S1", "2026-01-01", None) for i, k in enumerate(["\t", "\n", " ", None, "c1", "C1", " C1", "C2", "c2", "C2 "])],
+    }
+    for dataset in DATASET_ORDER:
+        raw_frame(spark, dataset, rows[dataset]).write.parquet(f"{scratch}/raw_{dataset}.parquet")
+    for root in (scratch, f"{data_dir}/odd"):
+        for dataset in DATASET_ORDER:
+            once, twice = _both_ways(spark, root, dataset)
+            assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
+
+
+def test_rows_are_read_once_for_both_validations(spark, data_dir, capsys):
+    capsys.readouterr()
+    revalidated_cleaned_rows(spark, f"{data_dir}/sf0.001").explain("extended")
+    assert capsys.readouterr().out.split("== Physical Plan ==")[1].count("raw_order_items.parquet") == 1
