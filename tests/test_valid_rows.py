@@ -5,6 +5,7 @@ from tests.helpers import raw_frame
 from tidemark.operators.specs import ORDER_ITEMS
 from tidemark.operators.validate import check, split_valid, valid_rows
 from tidemark.plans.loads import Loads
+from tidemark.plans.profiling import fact_reconciliation, orphaned_valid_items
 from tidemark.plans.versions import missed_item_corrections
 
 FILE = "raw/order_items/load_date=2026-01-0{}/a.csv"
@@ -52,3 +53,10 @@ def test_fact_reads_items_and_orders_once(spark, data_dir, capsys):
 
 def test_corrections_need_no_second_pass_over_items(spark, data_dir, capsys):
     assert _scans(missed_item_corrections(spark, f"{data_dir}/sf0.001"), capsys, "raw_order_items") == 0
+
+
+def test_items_missing_from_the_fact_are_found_in_one_pass(spark, data_dir, capsys):
+    for query in (fact_reconciliation, orphaned_valid_items):
+        found = query(spark, f"{data_dir}/sf0.001")
+        assert _scans(found, capsys, "raw_order_items") == 1
+        assert _scans(found, capsys, "raw_orders") == 1
