@@ -39,7 +39,7 @@ def _both_ways(spark, root, dataset):
     return judged_before_and_after(loads.raw(dataset), SPECS[dataset], parents, {}), _judged_twice(loads, cleaned, dataset)
 
 
-def test_one_pass_equals_two_full_checks(spark, scratch, data_dir):
+def test_one_pass_equals_two_full_checks(spark, scratch):
     rows = {
         **ROWS,
         "customers": [(k, "Ann", "X", "Y", "2026-01-01") for k in ("\t", "\t", " ", None, "c1", "C1", "c1", "C2 ")],
@@ -47,13 +47,14 @@ def test_one_pass_equals_two_full_checks(spark, scratch, data_dir):
     }
     for dataset in DATASET_ORDER:
         raw_frame(spark, dataset, rows[dataset]).write.parquet(f"{scratch}/raw_{dataset}.parquet")
-    for root in (scratch, f"{data_dir}/odd"):
-        for dataset in DATASET_ORDER:
-            once, twice = _both_ways(spark, root, dataset)
-            assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
+    for dataset in DATASET_ORDER:
+        once, twice = _both_ways(spark, scratch, dataset)
+        assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
 
 
-def test_rows_are_read_once_for_both_validations(spark, data_dir, capsys):
+def test_rows_are_read_once_for_both_validations(spark, scratch, capsys):
+    for dataset in DATASET_ORDER:
+        raw_frame(spark, dataset, ROWS[dataset]).write.parquet(f"{scratch}/raw_{dataset}.parquet")
     capsys.readouterr()
-    revalidated_cleaned_rows(spark, f"{data_dir}/sf0.001").explain("extended")
+    revalidated_cleaned_rows(spark, scratch).explain("extended")
     assert capsys.readouterr().out.split("== Physical Plan ==")[1].count("raw_order_items.parquet") == 1

@@ -55,8 +55,28 @@ def test_corrections_need_no_second_pass_over_items(spark, data_dir, capsys):
     assert _scans(missed_item_corrections(spark, f"{data_dir}/sf0.001"), capsys, "raw_order_items") == 0
 
 
-def test_items_missing_from_the_fact_are_found_in_one_pass(spark, data_dir, capsys):
-    for query in (fact_reconciliation, orphaned_valid_items):
-        found = query(spark, f"{data_dir}/sf0.001")
+def test_items_missing_from_the_fact_are_found_in_one_pass(spark, scratch, capsys):
+    tables = {
+        "customers": raw_frame(spark, "customers", [("C1", "Ann", "X", "Y", "2026-01-01"), ("C2", "", "X", "Y", "2026-01-01")]),
+        "products": raw_frame(spark, "products", [("P1", "Pen", "Office", "2.0"), ("P9", "Ink", "Office", "-1")]),
+        "stores": raw_frame(spark, "stores", [("S1", "Main", "X", "Y", "East"), ("S2", "", "X", "Y", "East")]),
+        "orders": raw_frame(spark, "orders", [
+            ("O1", "C1", "S1", "2026-01-01", None), ("O2", "C2", "S2", "2026-01-01", None), ("O3", "C1", "S2", "2026-01-01", None),
+            ("O4", "C1", "S1", "soon", None), ("O5", "C7", "S1", "2026-01-01", None),
+        ]),
+        "order_items": raw_frame(spark, "order_items", [
+            ("I1", "O1", "P1", "2", "1.5"), ("I2", "O1", "P9", "1", "2.0"), ("I3", "O2", "P1", "1", "2.0"), ("I4", "O3", "P1", "1", "2.0"),
+            ("I5", "O4", "P9", "1", "2.0"), ("I6", "O5", "P1", "1", "2.0"), ("I7", "O7", "P1", "1", "2.0"), ("I8", "O2", "P9", "1", "2.0"),
+        ]),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{scratch}/raw_{name}.parquet")
+    orphans, totals = orphaned_valid_items(spark, scratch), fact_reconciliation(spark, scratch)
+    for found in (orphans, totals):
         assert _scans(found, capsys, "raw_order_items") == 1
         assert _scans(found, capsys, "raw_orders") == 1
+    assert {r.order_item_id: r.cause for r in orphans.collect()} == {
+        "I2": "product not staged", "I3": "customer not staged", "I4": "store not staged",
+        "I5": "order not staged", "I6": "order not staged", "I8": "product not staged",
+    }
+    assert [tuple(r)[1:] for r in totals.collect()] == [(7, 1, 6, 3.0)]
