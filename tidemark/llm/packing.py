@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.records import encoder
 from tidemark.llm.storage import stored
+from tidemark.llm.worker_memory import giving_back
 
 #: How often a pattern of distinct lengths occurs: [(length, times in the pattern), ...], repeats.
 Pattern = tuple[list[tuple[int, int]], int]
@@ -160,6 +161,7 @@ def token_pieces(
     an id, or have none, keep their own pieces. Other columns are ignored.
     """
 
+    @giving_back
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, found = encoder(tokenizer), []
         for batch in batches:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.storage import stored
 from tidemark.llm.tokens import Encoder
+from tidemark.llm.worker_memory import give_back, giving_back
 
 HEAD, KEY, CRC = "<QI", "<qB", "<I"
 HEAD_BYTES, KEY_BYTES = struct.calcsize(HEAD), struct.calcsize(KEY)
@@ -77,6 +78,7 @@ def write_records(
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
+    @giving_back
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         end = np.array([end_id], encode.dtype)
@@ -99,8 +101,11 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
 def _index(spark: SparkSession, path: str) -> DataFrame:
     """Where each record lies: part, offset, length, and the token ids before it in all files."""
 
+    @giving_back
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder.cache_clear()  # this worker may have written records before, and the files need the memory
+        # This worker may have written records before, and the files need the memory.
+        encoder.cache_clear()
+        give_back()
         for batch in batches:
             for part, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data, at, tokens, found = memoryview(content.as_buffer()), 0, 0, []
@@ -136,6 +141,7 @@ def read_records(spark: SparkSession, path: str, index: DataFrame | None = None)
     places = index.groupBy("part").agg(F.collect_list(F.struct("offset", "length", "start")).alias("places"))
     records = _files(spark, path).join(places, "part").select("content", "places")
 
+    @giving_back
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content, places in zip(*batch.columns):
