@@ -3,7 +3,7 @@
 # Every row, name and key below is made up for these tests.
 from tests.helpers import raw_frame
 from tidemark.operators.specs import ORDER_ITEMS
-from tidemark.operators.validate import check, split_valid, valid_rows
+from tidemark.operators.validate import check, first_rows, split_valid, valid_rows
 from tidemark.plans.loads import Loads
 from tidemark.plans.profiling import fact_reconciliation, orphaned_valid_items
 from tidemark.plans.versions import missed_item_corrections
@@ -39,6 +39,22 @@ def test_valid_rows_equal_those_of_the_check(spark):
     assert [r.order_item_id for r in full.orderBy("order_item_id").collect()] == ["I1", "I5"]
 
 
+def test_first_rows_are_sorted_only_after_they_are_spread_by_key(spark, scratch, capsys):
+    _items(spark).write.parquet(f"{scratch}/items")
+    items = spark.read.parquet(f"{scratch}/items")
+    first_rows(items, ORDER_ITEMS).explain()
+    # Plans are printed from the last step to the first.
+    after, _, before = capsys.readouterr().out.partition("Exchange hashpartitioning(order_item_id")
+    assert "Sort [" in after and "Scan parquet" in before and "Sort [" not in before
+
+
+def test_first_rows_of_hot_keys_are_the_same(spark):
+    plain = first_rows(_items(spark), ORDER_ITEMS).collect()
+    split = first_rows(_items(spark), ORDER_ITEMS, {"order_item_id": {"I1": 2, "I5": 2}}).collect()
+    assert len(plain) == 5
+    assert sorted(map(str, split)) == sorted(map(str, plain))
+
+
 def _scans(frame, capsys, table):
     capsys.readouterr()
     frame.explain("extended")

@@ -34,8 +34,8 @@ def _parent_first_dates(parent: DataFrame, key: str, alias: str) -> DataFrame:
 def valid_from(loads: Loads, dataset: str) -> DataFrame:
     """(valid_from) of every raw row that is ever valid."""
     spec = SPECS[dataset]
-    out = valid_rows(loads.raw(dataset), spec)
-    hot = loads.hot(dataset) if spec.parents else {}
+    hot = loads.hot(dataset)
+    out = valid_rows(loads.raw(dataset), spec, hot=hot)
     starts = []
     for i, rule in enumerate(r for r in spec.rules if r.kind == REFERENCE):
         alias = f"__tm_from_{i}"
