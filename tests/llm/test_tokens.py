@@ -36,3 +36,13 @@ def test_odd_texts_and_a_small_cache(both, monkeypatch):
     monkeypatch.setattr(tokens, "CHUNK_CHARS", 10)
     texts = [None, "", " ", "\n", "a  b", "it's <|endoftext|> here", "x " * 500, "word\n\nnext line\n", "y" * 3000]
     assert [e.tolist() for e in encoder.encode(texts)] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_words_after_line_ends_are_learned_together(monkeypatch):
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM", raising=False)
+    encoder, calls = tokens.Encoder(path(FILES[0])), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: calls.append(len(texts)) or encode(texts))
+    assert [len(ids) for ids in encoder.encode(["one\ntwo three\nfour"])] == [6]
+    assert calls == [1, 1]
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
