@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,11 +129,12 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = 2048) -> DataFrame
         histogram[length] = n
     firsts, sequences, offsets = _places(plan(histogram), capacity)
 
-    @F.pandas_udf("sequence_id bigint, offset bigint")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        key = (length.to_numpy(np.int64) << 44) + rank.to_numpy(np.int64)
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        key = (length.to_numpy(zero_copy_only=False).astype(np.int64) << 44) + rank.to_numpy(zero_copy_only=False)
         run = np.searchsorted(firsts, key, side="right") - 1
-        return pd.DataFrame({"sequence_id": sequences[run] + key - firsts[run], "offset": offsets[run]})
+        places = [pa.array(sequences[run] + key - firsts[run]), pa.array(offsets[run])]
+        return pa.StructArray.from_arrays(places, names=["sequence_id", "offset"])
 
     # Equally long pieces are ranked cell by cell, so that no common length meets in one task.
     before = F.sum("_n").over(Window.partitionBy("length").orderBy("_cell")) - F.col("_n")

@@ -14,7 +14,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -187,10 +186,11 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         _hashes.clear()
         give_back()
 
-    @F.pandas_udf("string")
-    def cleaned(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for text, marks in batches:
-            yield pd.Series([t if m is None or t is None else remove(t, m) for t, m in zip(text, marks)], dtype=object)
+    @F.arrow_udf("string")
+    def cleaned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            pairs = ((text.as_py(), marks.as_py()) for text, marks in zip(*batch))
+            yield pa.array([t if m is None or t is None else remove(t, m) for t, m in pairs], pa.string())
         _hashes.clear()
         give_back()
 
